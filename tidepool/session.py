@@ -18,9 +18,14 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tidepool", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults applied."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "tidepool", **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults applied.
+
+    Leave ``master`` unset under ``spark-submit`` so the cluster's master is used.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
