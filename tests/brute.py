@@ -189,3 +189,87 @@ def lucene_norm(n_terms):
     return math.floor(x / u) * u
 
 
+
+
+def language(o):
+    gn = o.get("gnip")
+    if isinstance(gn, dict) and gn.get("language") is not None:
+        return gn["language"].get("value")
+    return "und"
+
+
+def entity_tokens(o):
+    te = o.get("twitter_entities") or {}
+    out = ["#" + h["text"] for h in te.get("hashtags") or [] if h.get("text") is not None]
+    out += ["@" + m["screen_name"] for m in te.get("user_mentions") or [] if m.get("screen_name") is not None]
+    out += [u["expanded_url"] for u in te.get("urls") or [] if u.get("expanded_url") is not None]
+    out += [m["expanded_url"] for m in te.get("media") or [] if m.get("expanded_url") is not None]
+    return out
+
+
+_PUNCT = set('!"#$%&\'()*+,-./:;<=>?@[\\]^_`{|}~\n\t')
+
+
+def plain_words(text):
+    return [w for w in "".join(" " if c in _PUNCT else c for c in text).split(" ") if w]
+
+
+def tokenize(o):
+    ents = entity_tokens(o)
+    body = o.get("body")
+    if body is None:
+        return ents
+    for t in ents:
+        if t:
+            body = body.replace(t, " ")
+    return ents + plain_words(body)
+
+
+def components(vertices, edges):
+    parent = {v: v for v in vertices}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {v: find(v) for v in vertices}
+
+
+def k_core(vertices, edges, k):
+    alive = set(vertices)
+    while True:
+        deg = Counter()
+        for a, b in edges:
+            if a in alive and b in alive:
+                deg[a] += 1
+                deg[b] += 1
+        drop = {v for v in alive if deg[v] < k}
+        if not drop:
+            return {v: deg[v] for v in alive}
+        alive -= drop
+
+
+def label_propagation(vertices, edges, steps):
+    links = {v: [] for v in vertices}
+    for a, b in edges:
+        if a != b:
+            links[a].append(b)
+            links[b].append(a)
+    labels = {v: v for v in vertices}
+    for _ in range(steps):
+        new = {}
+        for v in vertices:
+            if not links[v]:
+                new[v] = labels[v]
+                continue
+            c = Counter(labels[u] for u in links[v])
+            top = max(c.values())
+            new[v] = min(lab for lab, n in c.items() if n == top)
+        labels = new
+    return labels
