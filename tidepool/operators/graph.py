@@ -45,6 +45,26 @@ def mention_pairs(activities: DataFrame) -> DataFrame:
     )
 
 
+def named_edges(pairs: DataFrame) -> DataFrame:
+    """Edges with the least names seen at each end: ``src, dst, weight, src_name, dst_name``.
+
+    Vertices and edges both derive from this one aggregation, so a plan that
+    needs both reuses one shuffle and parses the archive once.
+    """
+    return pairs.groupBy("src", "dst").agg(
+        F.count(F.lit(1)).alias("weight"), F.min("src_name").alias("src_name"), F.min("dst_name").alias("dst_name")
+    )
+
+
+def vertices_from_named_edges(edges: DataFrame) -> DataFrame:
+    """One row per user at either end of an edge, with its least non-null name."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("id"), F.col("src_name").alias("name")),
+        F.struct(F.col("dst").alias("id"), F.col("dst_name").alias("name")),
+    )).alias("v")).select("v.id", "v.name")
+    return ends.groupBy("id").agg(F.min("name").alias("name"))
+
+
 def edges_from_pairs(pairs: DataFrame) -> DataFrame:
     """Weight = number of mentions per ordered (src, dst); self-loops kept."""
     return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))

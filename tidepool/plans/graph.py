@@ -15,8 +15,8 @@ def _pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    pairs = _pairs(spark, tables)
-    return ops.vertices_from_pairs(pairs), ops.edges_from_pairs(pairs)
+    named = ops.named_edges(_pairs(spark, tables))
+    return ops.vertices_from_named_edges(named), named.select("src", "dst", "weight")
 
 
 def mention_pairs(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,10 +66,10 @@ def xml_safe_names(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_mentioned_users(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The ``k`` users mentioned most, ties broken by id."""
-    pairs = _pairs(spark, tables)
-    counts = pairs.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("mentions"))
+    named = ops.named_edges(_pairs(spark, tables))
+    counts = named.groupBy(F.col("dst").alias("id")).agg(F.sum("weight").alias("mentions"))
     top = counts.orderBy(F.desc("mentions"), F.asc("id")).limit(k)
-    names = ops.vertices_from_pairs(pairs)
+    names = ops.vertices_from_named_edges(named)
     order = Window.orderBy(F.desc("mentions"), F.asc("id"))
     return (
         top.join(names, "id", "left")

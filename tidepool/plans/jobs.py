@@ -109,16 +109,16 @@ def search_job(spark: SparkSession, lines: DataFrame, query_lines: DataFrame, ou
 def mention_graph_job(lines: DataFrame, out: str, min_degree: int = 0, gexf_partitions: int | None = None) -> None:
     """Write the kept vertex table, the kept edge table and a GEXF document.
 
-    Mention pairs are checkpointed once, so the three outputs share one parse
-    of the archive.
+    The aggregated edges are checkpointed once, so the three outputs share
+    one parse of the archive.
     """
-    pairs = graph.mention_pairs(ingest.parse_activities(lines)).checkpoint(eager=True)
-    vertices = graph.vertices_from_pairs(pairs)
-    edges = graph.edges_from_pairs(pairs)
+    named = graph.named_edges(graph.mention_pairs(ingest.parse_activities(lines))).checkpoint(eager=True)
+    vertices = graph.vertices_from_named_edges(named)
+    edges = named.select("src", "dst", "weight")
     kept, kept_edges = graph.prune_by_degree(vertices, edges, min_degree)
     write_table(kept.select("id", "name"), f"{out}/vertices")
     write_table(kept_edges, f"{out}/edges")
-    spark = pairs.sparkSession
+    spark = named.sparkSession
     write_gexf(
         spark.read.parquet(f"{out}/vertices"),
         spark.read.parquet(f"{out}/edges"),

@@ -116,29 +116,23 @@ def relevance_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def total_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each post's relevance summed over all queries, and how many queries scored it."""
-    return relevance_scores(spark, tables).groupBy("line_id").agg(
-        F.sum("score").alias("total_score"), F.count(F.lit(1)).alias("matched")
-    )
+    clauses = ops.clause_table(query_lines(spark, tables))
+    scored = ops.with_total_score(spark, _posts(spark, tables), clauses)
+    return scored.where(F.col("total_score").isNotNull()).select("line_id", "total_score", "matched")
 
 
 def scored_search(spark: SparkSession, tables: str, threshold: float = 0.0) -> DataFrame:
     """Posts whose summed relevance exceeds ``threshold``, with their raw lines."""
-    posts = _posts(spark, tables)
     clauses = ops.clause_table(query_lines(spark, tables))
-    totals = ops.relevance(spark, posts, clauses).groupBy("line_id").agg(F.sum("score").alias("total_score"))
-    return (
-        totals.where(F.col("total_score") > threshold)
-        .join(posts.select("line_id", "raw"), "line_id")
-        .select("line_id", "total_score", "raw")
-    )
+    scored = ops.with_total_score(spark, _posts(spark, tables), clauses)
+    return scored.where(F.col("total_score") > threshold).select("line_id", "total_score", "raw")
 
 
 def search_job(spark: SparkSession, tables: str) -> DataFrame:
     """Archive lines of posts matching at least one accepted line of the query file."""
     posts = _posts(spark, tables)
     clauses = ops.clause_table(query_lines(spark, tables))
-    hits = ops.match_clauses(spark, posts, clauses).select("line_id").distinct()
-    return posts.join(hits, "line_id", "left_semi").select("line_id", "raw")
+    return ops.select_matching(spark, posts, clauses).select("line_id", "raw")
 
 
 def query_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -166,8 +160,7 @@ def search_hits_by_rule(spark: SparkSession, tables: str) -> DataFrame:
     """How many search results fall under each rule tag (NULL tag its own group)."""
     posts = _posts(spark, tables)
     clauses = ops.clause_table(query_lines(spark, tables))
-    hits = ops.match_clauses(spark, posts, clauses).select("line_id").distinct()
-    selected = posts.join(hits, "line_id", "left_semi")
+    selected = ops.select_matching(spark, posts, clauses)
     return (
         selected.select(F.explode(F.array_distinct(rule_tags("gnip"))).alias("tag"))
         .groupBy("tag")

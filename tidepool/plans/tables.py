@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators.ingest import parse_activities
-from tidepool.sources.archive import read_table
+from tidepool.sources.archive import read_table, spread
 
 ARCHIVE_LINES = "archive_lines"
 ID_KEYS = "id_keys"
@@ -14,7 +14,8 @@ QUERY_LINES = "query_lines"
 
 
 def archive_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, ARCHIVE_LINES)
+    """The archive's lines, spread over the cluster's cores when the scan yields too few tasks."""
+    return spread(read_table(spark, tables, ARCHIVE_LINES))
 
 
 def activities(spark: SparkSession, tables: str) -> DataFrame:

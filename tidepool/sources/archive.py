@@ -11,6 +11,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread lines over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Parsing JSON dominates the cost of every job, and a scan of few large
+    row groups or gzipped files yields fewer tasks than cores.  Only then are
+    the lines redistributed; a large archive already scans into many tasks
+    and is left alone, so no shuffle is added at scale.
+    """
+    target = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
