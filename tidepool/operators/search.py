@@ -42,9 +42,11 @@ MAX_PREDICATE_CLAUSES = 1000
 
 def posts(activities: DataFrame) -> DataFrame:
     """Searchable posts (non-empty body) with ``terms`` and ``words`` columns."""
+    # The word split runs inside a generator so the optimizer cannot copy
+    # the regex into every predicate that reads the words.
     return (
         activities.where(F.length("body") > 0)
-        .withColumn("words", text.search_words(F.col("body")))
+        .select("*", F.explode(F.array(text.search_words(F.col("body")))).alias("words"))
         .withColumn("terms", text.drop_stop_words(F.col("words")))
     )
 
@@ -296,9 +298,9 @@ def match_clauses(spark: SparkSession, searchable: DataFrame, clauses: DataFrame
 
 def norm(term_count: Column) -> Column:
     """Length norm of a post with ``term_count`` terms, kept to three significant bits."""
-    x = F.lit(1.0) / F.sqrt(term_count.cast("double"))
+    x = F.lit(1.0) / F.sqrt(F.greatest(term_count, F.lit(1)).cast("double"))
     unit = F.pow(F.lit(2.0), F.floor(F.log2(x)) - 2)
-    return F.floor(x / unit) * unit
+    return F.when(term_count > 0, F.floor(x / unit) * unit).otherwise(F.lit(0.0))
 
 
 def relevance(spark: SparkSession, searchable: DataFrame, clauses: DataFrame) -> DataFrame:
