@@ -58,11 +58,14 @@ class LanguageModel:
     model: PipelineModel
     held_out_accuracy: float | None
     held_out_rows: int
+    posts: DataFrame
 
 
 def train(activities: DataFrame, model_path: str | None = None) -> LanguageModel:
     """Fit on labelled posts outside the held-out fifth; measure accuracy on the rest."""
-    posts = latest_posts(activities)
+    # Fitting and evaluating read the posts several times; the checkpoint
+    # keeps that to one parse of the archive.
+    posts = latest_posts(activities).checkpoint(eager=True)
     labelled = posts.where(F.col("lang").isin(LANGUAGES))
     model = _pipeline().fit(labelled.where(~held_out(F.col("id"))))
     if model_path:
@@ -72,7 +75,7 @@ def train(activities: DataFrame, model_path: str | None = None) -> LanguageModel
         F.count(F.lit(1)).alias("n"), F.sum((F.col("predicted_lang") == F.col("lang")).cast("long")).alias("ok")
     ).first()
     accuracy = (stats["ok"] / stats["n"]) if stats["n"] else None
-    return LanguageModel(model, accuracy, stats["n"])
+    return LanguageModel(model, accuracy, stats["n"], posts)
 
 
 def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:

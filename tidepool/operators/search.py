@@ -282,18 +282,25 @@ def _matching_groups(spark: SparkSession, searchable: DataFrame, clauses: DataFr
     return matched, hits
 
 
-def match_clauses(spark: SparkSession, searchable: DataFrame, clauses: DataFrame) -> DataFrame:
-    """One row per (line_id, query_id) whose query matches the post.
+def match_clauses(
+    spark: SparkSession, searchable: DataFrame, clauses: DataFrame, keep: list[str] | None = None
+) -> DataFrame:
+    """One row per (line_id, query_id) whose query matches the post, plus the ``keep`` columns.
 
     Small clause tables become one predicate per query, evaluated in a single
     map-only pass; large ones use the inverted-index join.
     """
+    keep = keep or []
     queries = small_query_set(clauses)
     if queries is not None:
-        return searchable.select(
-            "line_id", F.explode(F.filter(_per_query(spark, queries, score=False), lambda q: q.getField("hit"))).alias("q")
-        ).select("line_id", F.col("q.query_id").alias("query_id"))
-    return _matching_groups(spark, searchable, clauses)[0]
+        hits = F.filter(_per_query(spark, queries, score=False), lambda q: q.getField("hit"))
+        return searchable.select("line_id", *keep, F.explode(hits).alias("q")).select(
+            "line_id", F.col("q.query_id").alias("query_id"), *keep
+        )
+    matched = _matching_groups(spark, searchable, clauses)[0]
+    if keep:
+        matched = matched.join(searchable.select("line_id", *keep), "line_id")
+    return matched
 
 
 def norm(term_count: Column) -> Column:

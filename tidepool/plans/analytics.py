@@ -89,18 +89,20 @@ def retweet_counts_by_original(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def distinct_authors_per_rule(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct authors and distinct activity ids behind each rule tag."""
-    rows = activities(spark, tables).select(
-        F.explode(F.array_distinct(fields.rule_tags("gnip"))).alias("tag"),
-        fields.numeric_id(F.col("actor.id")).alias("user_id"),
-        "id",
-    )
-    authors = rows.select("tag", "user_id").where(F.col("user_id").isNotNull()).distinct().groupBy("tag").agg(
-        F.count(F.lit(1)).alias("authors")
-    )
-    posts = rows.select("tag", "id").distinct().groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
-    return posts.join(authors, posts.tag.eqNullSafe(authors.tag), "left").select(
-        posts.tag, F.coalesce(authors.authors, F.lit(0)).alias("authors"), "posts"
+    """Distinct authors and distinct activity ids behind each rule tag.
+
+    Both distinct counts come from one aggregation over one parse; Spark
+    de-duplicates ``(tag, value)`` pairs inside each task before the shuffle.
+    """
+    return (
+        activities(spark, tables)
+        .select(
+            F.explode(F.array_distinct(fields.rule_tags("gnip"))).alias("tag"),
+            fields.numeric_id(F.col("actor.id")).alias("user_id"),
+            "id",
+        )
+        .groupBy("tag")
+        .agg(F.count_distinct("user_id").alias("authors"), F.count_distinct("id").alias("posts"))
     )
 
 

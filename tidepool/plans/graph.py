@@ -14,8 +14,17 @@ def _pairs(spark: SparkSession, tables: str) -> DataFrame:
     return ops.mention_pairs(activities(spark, tables))
 
 
+def _named_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Aggregated edges with end names, checkpointed once to the shared folder.
+
+    Queries that need vertices, degrees and edges together read this table
+    several times; the checkpoint keeps that to a single parse of the archive.
+    """
+    return ops.named_edges(_pairs(spark, tables)).checkpoint(eager=True)
+
+
 def _graph(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    named = ops.named_edges(_pairs(spark, tables))
+    named = _named_edges(spark, tables)
     return ops.vertices_from_named_edges(named), named.select("src", "dst", "weight")
 
 
@@ -66,7 +75,7 @@ def xml_safe_names(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_mentioned_users(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The ``k`` users mentioned most, ties broken by id."""
-    named = ops.named_edges(_pairs(spark, tables))
+    named = _named_edges(spark, tables)
     counts = named.groupBy(F.col("dst").alias("id")).agg(F.sum("weight").alias("mentions"))
     top = counts.orderBy(F.desc("mentions"), F.asc("id")).limit(k)
     names = ops.vertices_from_named_edges(named)

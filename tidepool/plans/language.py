@@ -31,5 +31,5 @@ def language_classifier(spark: SparkSession, tables: str, model_path: str | None
         trained.held_out_accuracy,
         trained.held_out_rows,
     )
-    scored = ops.predict(trained.model, ops.latest_posts(acts))
+    scored = ops.predict(trained.model, trained.posts)
     return scored.select("line_id", "predicted_lang", F.col("confidence").cast("double").alias("confidence"))

@@ -139,11 +139,9 @@ def query_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per accepted query line: matching posts and distinct matching post ids."""
     lines = ops.query_line_status(query_lines(spark, tables)).where(F.col("status") == "accepted")
     posts = _posts(spark, tables)
-    matches = ops.match_clauses(spark, posts, ops.clause_table(query_lines(spark, tables)))
-    counts = (
-        matches.join(posts.select("line_id", "id"), "line_id")
-        .groupBy("query_id")
-        .agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("id").alias("distinct_ids"))
+    matches = ops.match_clauses(spark, posts, ops.clause_table(query_lines(spark, tables)), keep=["id"])
+    counts = matches.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("id").alias("distinct_ids")
     )
     return (
         lines.join(counts, lines.line_no.cast("bigint") == counts.query_id, "left")
