@@ -48,7 +48,8 @@ def _pipeline() -> Pipeline:
     word_tf = HashingTF(inputCol="words", outputCol="word_tf", numFeatures=HASH_FEATURES)
     tri_tf = HashingTF(inputCol="trigrams", outputCol="tri_tf", numFeatures=HASH_FEATURES)
     assemble = VectorAssembler(inputCols=["word_tf", "tri_tf"], outputCol="features")
-    label = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc")
+    # Posts without a learned label are scored too; their label index is unused.
+    label = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep")
     bayes = NaiveBayes(modelType="multinomial", smoothing=0.5)
     return Pipeline(stages=[words, chars, trigrams, word_tf, tri_tf, assemble, label, bayes])
 
