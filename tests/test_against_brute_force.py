@@ -255,3 +255,18 @@ def test_mixed_clause_kinds_agree(spark, odd, monkeypatch):
     scores = {(r.line_id, r.query_id): r.score for r in ops.relevance(spark, posts, clauses).collect()}
     assert scores.keys() == small_scores.keys()
     assert all(scores[k] == pytest.approx(v, rel=1e-12) for k, v in small_scores.items())
+
+
+def test_large_key_sets_use_the_join_path(spark, odd, model, monkeypatch):
+    from tidepool.operators import rules as ops
+    from tidepool.plans.tables import activities
+
+    _, acts = model
+    keys = {r["key"] for r in rows_of(odd, "rule_keys") if r["list_name"] == "storm_desk"}
+    expected = sorted(a[0] for a in acts if keys & {t for t in brute.tags(a[3]) if t is not None})
+    key_table = spark.createDataFrame([(k,) for k in sorted(keys)] + [(None,)], "key string")
+    monkeypatch.setattr(ops, "LITERAL_KEY_LIMIT", 0)
+    assert ops.small_key_list(key_table, 0) is None
+    selected = ops.select_by_rules(activities(spark, odd), key_table)
+    assert sorted(r.line_id for r in selected.select("line_id").collect()) == expected
+    assert set(selected.columns) == set(activities(spark, odd).columns)

@@ -218,7 +218,9 @@ def clause_hits(spark: SparkSession, searchable: DataFrame, clauses: DataFrame)
     """Rows ``line_id, query_id, group_id, clause_id, occur, kind, tf, boost`` for every clause that holds.
 
     Term clauses are joined through the terms (inverted index); other kinds
-    are evaluated as predicates, one per distinct clause.
+    are evaluated as predicates, one per distinct clause.  The query-side
+    tables grow with the query file, so no broadcast is forced: adaptive
+    execution broadcasts them when their measured size is small.
     """
     term_clauses = clauses.where(F.col("kind") == "term").select(
         "query_id", "group_id", "clause_id", "occur", "kind", F.col("value").alias("term"), "boost"
@@ -226,7 +228,7 @@ def clause_hits(spark: SparkSession, searchable: DataFrame, clauses: DataFrame)
     vocabulary = term_clauses.select("term").distinct()
     post_terms = (
         searchable.select("line_id", F.explode(F.col("terms")).alias("term"))
-        .join(F.broadcast(vocabulary), "term", "left_semi")
+        .join(vocabulary, "term", "left_semi")
         .groupBy("line_id", "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
@@ -274,7 +276,7 @@ def _matching_groups(spark: SparkSession, searchable: DataFrame, clauses: DataFr
         F.max(F.col("occur") == "must_not").alias("forbidden"),
     )
     matched = (
-        groups.join(F.broadcast(_group_requirements(clauses)), ["query_id", "group_id"])
+        groups.join(_group_requirements(clauses), ["query_id", "group_id"])
         .where((F.col("matched") == F.col("required")) & ~F.col("forbidden"))
         .select("line_id", "query_id")
         .distinct()
@@ -342,7 +344,7 @@ def relevance(spark: SparkSession, searchable: DataFrame, clauses: DataFrame) ->
     )
     sizes = searchable.select("line_id", F.size("terms").alias("n_terms"))
     return (
-        sums.join(F.broadcast(query_stats), "query_id")
+        sums.join(query_stats, "query_id")
         .join(sizes, "line_id")
         .select(
             "line_id",
