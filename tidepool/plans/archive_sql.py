@@ -267,6 +267,110 @@ FROM (SELECT line_id, unnest(json_extract_string(raw, '$.twitter_entities.media[
 GROUP BY type
 """
 
+def _numeric(text: str) -> str:
+    """The status-id rule in SQL: the part after the last colon given two colons, as a long."""
+    return (
+        f"TRY_CAST(CASE WHEN length({text}) - length(replace({text}, ':', '')) >= 2 "
+        f"THEN regexp_extract({text}, '[^:]*$') ELSE {text} END AS BIGINT)"
+    )
+
+
+_ACTOR_ID = "json_extract_string(raw, '$.actor.id')"
+_HAS_ACTOR = "coalesce(json_type(raw, '$.actor'), 'NULL') <> 'NULL'"
+_LANG = (
+    "CASE WHEN coalesce(json_type(raw, '$.gnip.language'), 'NULL') <> 'NULL' "
+    "THEN json_extract_string(raw, '$.gnip.language.value') ELSE 'und' END"
+)
+
+STATUS_IDS = LINE_KINDS + f"""
+SELECT line_id, {_numeric("json_extract_string(raw, '$.id')")} AS status_id, {_numeric(_ACTOR_ID)} AS user_id
+FROM accepted
+"""
+
+DISTINCT_AUTHORS_PER_RULE = LINE_KINDS + f"""
+SELECT tag, count(DISTINCT user_id) AS authors, count(DISTINCT id) AS posts
+FROM (SELECT unnest(coalesce(tags, []::VARCHAR[])) AS tag, {_numeric(_ACTOR_ID)} AS user_id, id FROM accepted)
+GROUP BY tag
+"""
+
+RULE_LANGUAGE_COUNTS = LINE_KINDS + f"""
+SELECT tag, lang, count(*) AS posts
+FROM (SELECT DISTINCT line_id, tag, lang
+      FROM (SELECT line_id, unnest(coalesce(tags, []::VARCHAR[])) AS tag, {_LANG} AS lang FROM accepted))
+GROUP BY tag, lang
+"""
+
+HASHTAG_COUNTS_BY_RULE = LINE_KINDS + """
+SELECT tag, hashtag, count(*) AS posts
+FROM (
+  SELECT DISTINCT t.line_id, t.tag, h.hashtag
+  FROM (SELECT line_id, unnest(coalesce(tags, []::VARCHAR[])) AS tag FROM accepted) t
+  JOIN (SELECT line_id,
+               lower(regexp_replace(unnest(json_extract_string(raw, '$.twitter_entities.hashtags[*].text')), '^#', ''))
+                 AS hashtag
+        FROM accepted) h
+    ON t.line_id = h.line_id
+  WHERE t.tag IS NOT NULL AND h.hashtag IS NOT NULL
+)
+GROUP BY tag, hashtag
+"""
+
+RETWEET_COUNTS_BY_ORIGINAL = LINE_KINDS + f"""
+SELECT original AS retweeted_status_id, count(*) AS shares, count(DISTINCT user_id) AS sharers,
+       max(retweets) AS max_retweet_count
+FROM (SELECT {_numeric("json_extract_string(raw, '$.object.id')")} AS original,
+             {_numeric(_ACTOR_ID)} AS user_id,
+             TRY_CAST(json_extract_string(raw, '$.retweetCount') AS BIGINT) AS retweets
+      FROM accepted WHERE json_extract_string(raw, '$.verb') = 'share')
+WHERE original IS NOT NULL
+GROUP BY original
+"""
+
+# Resolved mentions with both names (the mention_pairs rule), as a subquery.
+_MENTION_PAIRS = f"""
+(SELECT src, src_name, TRY_CAST(id_str AS BIGINT) AS dst, dst_name
+ FROM (SELECT TRY_CAST(replace({_ACTOR_ID}, 'id:twitter.com:', '') AS BIGINT) AS src,
+              json_extract_string(raw, '$.actor.preferredUsername') AS src_name,
+              json_extract_string(m, '$.id_str') AS id_str,
+              json_extract_string(m, '$.screen_name') AS dst_name
+       FROM (SELECT raw, unnest(json_extract(raw, '$.twitter_entities.user_mentions[*]')) AS m
+             FROM accepted WHERE {_HAS_ACTOR}))
+ WHERE length(id_str) > 0 AND src IS NOT NULL AND TRY_CAST(id_str AS BIGINT) IS NOT NULL)
+"""
+
+MENTION_VERTICES = LINE_KINDS + f"""
+SELECT id, min(name) AS name
+FROM (SELECT src AS id, src_name AS name FROM {_MENTION_PAIRS}
+      UNION ALL SELECT dst AS id, dst_name AS name FROM {_MENTION_PAIRS})
+GROUP BY id
+"""
+
+MENTION_DEGREES = LINE_KINDS + f"""
+SELECT id, count(*) AS degree
+FROM (SELECT src AS id FROM (SELECT DISTINCT src, dst FROM {_MENTION_PAIRS})
+      UNION ALL SELECT dst AS id FROM (SELECT DISTINCT src, dst FROM {_MENTION_PAIRS}))
+GROUP BY id
+"""
+
+SELECT_BY_RULES_PER_LIST = LINE_KINDS + """
+SELECT DISTINCT k.list_name, t.line_id
+FROM (SELECT line_id, unnest(coalesce(tags, []::VARCHAR[])) AS tag FROM accepted) t
+JOIN rule_keys k ON k.key = t.tag
+"""
+
+URL_DOMAIN_COUNTS = LINE_KINDS + """
+SELECT host, count(*) AS links, count(DISTINCT line_id) AS posts
+FROM (SELECT line_id, lower(regexp_extract(url, '(?s)^.*?://([^/?#:]*)', 1)) AS host
+      FROM (SELECT line_id,
+                   unnest(list_concat(
+                     coalesce(json_extract_string(raw, '$.twitter_entities.urls[*].expanded_url'), []::VARCHAR[]),
+                     coalesce(json_extract_string(raw, '$.twitter_entities.media[*].expanded_url'), []::VARCHAR[])))
+                     AS url
+            FROM accepted)
+      WHERE url IS NOT NULL AND strpos(url, '://') > 0)
+GROUP BY host
+"""
+
 # Query name -> statement.
 BY_QUERY = {
     "count_activities": COUNT_ACTIVITIES,
@@ -285,4 +389,13 @@ BY_QUERY = {
     "duplicate_ids_report": DUPLICATE_IDS_REPORT,
     "mention_edges": MENTION_EDGES,
     "media_type_counts": MEDIA_TYPE_COUNTS,
+    "status_ids": STATUS_IDS,
+    "distinct_authors_per_rule": DISTINCT_AUTHORS_PER_RULE,
+    "rule_language_counts": RULE_LANGUAGE_COUNTS,
+    "hashtag_counts_by_rule": HASHTAG_COUNTS_BY_RULE,
+    "retweet_counts_by_original": RETWEET_COUNTS_BY_ORIGINAL,
+    "mention_vertices": MENTION_VERTICES,
+    "mention_degrees": MENTION_DEGREES,
+    "select_by_rules_per_list": SELECT_BY_RULES_PER_LIST,
+    "url_domain_counts": URL_DOMAIN_COUNTS,
 }
