@@ -371,6 +371,64 @@ FROM (SELECT line_id, lower(regexp_extract(url, '(?s)^.*?://([^/?#:]*)', 1)) AS
 GROUP BY host
 """
 
+_MENTION_VERTICES = f"""
+(SELECT id, min(name) AS name
+ FROM (SELECT src AS id, src_name AS name FROM {_MENTION_PAIRS}
+       UNION ALL SELECT dst AS id, dst_name AS name FROM {_MENTION_PAIRS})
+ GROUP BY id)
+"""
+
+_HASHTAGS = """
+(SELECT line_id,
+        lower(regexp_replace(unnest(json_extract_string(raw, '$.twitter_entities.hashtags[*].text')), '^#', ''))
+          AS hashtag
+ FROM accepted)
+"""
+
+TOP_HASHTAGS = LINE_KINDS + f"""
+SELECT CAST(row_number() OVER (ORDER BY uses DESC, hashtag ASC) AS INTEGER) AS rank, hashtag, uses, posts
+FROM (SELECT hashtag, count(*) AS uses, count(DISTINCT line_id) AS posts
+      FROM {_HASHTAGS} WHERE hashtag IS NOT NULL GROUP BY hashtag)
+QUALIFY rank <= 50
+"""
+
+TOP_MENTIONED_USERS = LINE_KINDS + f"""
+SELECT CAST(row_number() OVER (ORDER BY c.mentions DESC, c.id ASC) AS INTEGER) AS rank, c.id, v.name, c.mentions
+FROM (SELECT dst AS id, count(*) AS mentions FROM {_MENTION_PAIRS} GROUP BY dst) c
+JOIN {_MENTION_VERTICES} v ON v.id = c.id
+QUALIFY rank <= 20
+"""
+
+PRUNE_BY_DEGREE = LINE_KINDS + f""",
+edges AS (SELECT DISTINCT src, dst FROM {_MENTION_PAIRS}),
+degrees AS (SELECT id, count(*) AS degree
+            FROM (SELECT src AS id FROM edges UNION ALL SELECT dst AS id FROM edges) GROUP BY id),
+kept AS (SELECT v.id, v.name FROM {_MENTION_VERTICES} v JOIN degrees d ON d.id = v.id WHERE d.degree > 0),
+kept_edges AS (SELECT src, dst FROM edges
+               WHERE src IN (SELECT id FROM kept) AND dst IN (SELECT id FROM kept)),
+touching AS (SELECT id, count(*) AS n
+             FROM (SELECT unnest(list_distinct([src, dst])) AS id FROM kept_edges) GROUP BY id)
+SELECT k.id, k.name, coalesce(t.n, 0) AS kept_edges FROM kept k LEFT JOIN touching t ON t.id = k.id
+"""
+
+REPLY_TARGETS = LINE_KINDS + """
+SELECT line_id,
+       regexp_replace(regexp_replace(link, '(?s)^.*twitter\\.com/', ''), '(?s)/statuses/.*$', '')
+         AS in_reply_to_screen_name
+FROM (SELECT line_id, json_extract_string(raw, '$.inReplyTo.link') AS link FROM accepted)
+WHERE link IS NOT NULL
+"""
+
+HASHTAG_ENTITIES = LINE_KINDS + """
+SELECT line_id, CAST(i - 1 AS INTEGER) AS pos,
+       TRY_CAST(json_extract_string(hs[i], '$.indices[*]')[1] AS INTEGER) AS start,
+       TRY_CAST(json_extract_string(hs[i], '$.indices[*]')[-1] AS INTEGER) AS "end",
+       regexp_replace(json_extract_string(hs[i], '$.text'), '^#', '') AS text
+FROM (SELECT line_id, hs, generate_subscripts(hs, 1) AS i
+      FROM (SELECT line_id, json_extract(raw, '$.twitter_entities.hashtags[*]') AS hs FROM accepted)
+      WHERE len(hs) > 0)
+"""
+
 # Query name -> statement.
 BY_QUERY = {
     "count_activities": COUNT_ACTIVITIES,
@@ -398,4 +456,9 @@ BY_QUERY = {
     "mention_degrees": MENTION_DEGREES,
     "select_by_rules_per_list": SELECT_BY_RULES_PER_LIST,
     "url_domain_counts": URL_DOMAIN_COUNTS,
+    "top_hashtags": TOP_HASHTAGS,
+    "top_mentioned_users": TOP_MENTIONED_USERS,
+    "prune_by_degree": PRUNE_BY_DEGREE,
+    "reply_targets": REPLY_TARGETS,
+    "hashtag_entities": HASHTAG_ENTITIES,
 }
