@@ -429,6 +429,73 @@ FROM (SELECT line_id, hs, generate_subscripts(hs, 1) AS i
       WHERE len(hs) > 0)
 """
 
+def _instant(text: str) -> str:
+    """An ISO-8601 date-time with its zone as a UTC timestamp, NULL for any other text."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})') "
+        f"THEN TRY_CAST({text} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END"
+    )
+
+
+_POSTED = "json_extract_string(raw, '$.postedTime')"
+_IS_SHARE = "coalesce(json_extract_string(raw, '$.verb') = 'share', false)"
+
+POSTED_TIMES = LINE_KINDS + f"""
+SELECT line_id, {_instant(_POSTED)} AS created_at,
+       {_instant("json_extract_string(raw, '$.actor.postedTime')")} AS user_created_at
+FROM accepted
+"""
+
+AUTHOR_ACTIVITY_COUNTS = LINE_KINDS + f"""
+SELECT user_id, count(*) AS posts, count(*) FILTER (WHERE share) AS shares,
+       min(t) AS first_post, max(t) AS last_post
+FROM (SELECT {_numeric(_ACTOR_ID)} AS user_id, {_IS_SHARE} AS share, {_instant(_POSTED)} AS t FROM accepted)
+WHERE user_id IS NOT NULL
+GROUP BY user_id
+"""
+
+HOURLY_RULE_COUNTS = LINE_KINDS + f"""
+SELECT tag, date_trunc('hour', t) AS hour, count(*) AS n
+FROM (SELECT unnest(coalesce(tags, []::VARCHAR[])) AS tag, {_instant(_POSTED)} AS t FROM accepted)
+GROUP BY tag, hour
+"""
+
+RETWEETS = LINE_KINDS + f"""
+SELECT line_id, {_IS_SHARE} AS is_retweet,
+       CASE WHEN {_IS_SHARE} THEN {_numeric("json_extract_string(raw, '$.object.id')")} END AS retweeted_status_id,
+       CASE WHEN {_IS_SHARE} THEN {_numeric("json_extract_string(raw, '$.object.actor.id')")} END
+         AS retweeted_user_id,
+       CASE WHEN {_IS_SHARE} THEN json_extract_string(raw, '$.object.body') END AS retweeted_text
+FROM accepted
+"""
+
+URL_ENTITIES = LINE_KINDS + """
+SELECT line_id, CAST(i - 1 AS INTEGER) AS pos,
+       TRY_CAST(json_extract_string(us[i], '$.indices[*]')[1] AS INTEGER) AS start,
+       TRY_CAST(json_extract_string(us[i], '$.indices[*]')[-1] AS INTEGER) AS "end",
+       json_extract_string(us[i], '$.url') AS url,
+       json_extract_string(us[i], '$.url') AS text,
+       json_extract_string(us[i], '$.expanded_url') AS expanded_url,
+       json_extract_string(us[i], '$.display_url') AS display_url
+FROM (SELECT line_id, us, generate_subscripts(us, 1) AS i
+      FROM (SELECT line_id, json_extract(raw, '$.twitter_entities.urls[*]') AS us FROM accepted)
+      WHERE len(us) > 0)
+"""
+
+MENTION_PAIRS = LINE_KINDS + f"""
+SELECT line_id, pos, src, src_name, TRY_CAST(id_str AS BIGINT) AS dst, dst_name
+FROM (SELECT line_id, CAST(i - 1 AS INTEGER) AS pos,
+             TRY_CAST(replace({_ACTOR_ID}, 'id:twitter.com:', '') AS BIGINT) AS src,
+             json_extract_string(raw, '$.actor.preferredUsername') AS src_name,
+             json_extract_string(ms[i], '$.id_str') AS id_str,
+             json_extract_string(ms[i], '$.screen_name') AS dst_name
+      FROM (SELECT line_id, raw, ms, generate_subscripts(ms, 1) AS i
+            FROM (SELECT line_id, raw, json_extract(raw, '$.twitter_entities.user_mentions[*]') AS ms
+                  FROM accepted WHERE {_HAS_ACTOR})
+            WHERE len(ms) > 0))
+WHERE length(id_str) > 0 AND src IS NOT NULL AND TRY_CAST(id_str AS BIGINT) IS NOT NULL
+"""
+
 # Query name -> statement.
 BY_QUERY = {
     "count_activities": COUNT_ACTIVITIES,
@@ -461,4 +528,10 @@ BY_QUERY = {
     "prune_by_degree": PRUNE_BY_DEGREE,
     "reply_targets": REPLY_TARGETS,
     "hashtag_entities": HASHTAG_ENTITIES,
+    "posted_times": POSTED_TIMES,
+    "author_activity_counts": AUTHOR_ACTIVITY_COUNTS,
+    "hourly_rule_counts": HOURLY_RULE_COUNTS,
+    "retweets": RETWEETS,
+    "url_entities": URL_ENTITIES,
+    "mention_pairs": MENTION_PAIRS,
 }
