@@ -42,12 +42,12 @@ MAX_PREDICATE_CLAUSES = 1000
 
 def posts(activities: DataFrame) -> DataFrame:
     """Searchable posts (non-empty body) with ``terms`` and ``words`` columns."""
-    # The word split runs inside a generator so the optimizer cannot copy
-    # the regex into every predicate that reads the words.
+    # The word split and the stop-word filter each run inside a generator,
+    # so the optimizer cannot copy them into every predicate that reads them.
     return (
         activities.where(F.length("body") > 0)
         .select("*", F.explode(F.array(text.search_words(F.col("body")))).alias("words"))
-        .withColumn("terms", text.drop_stop_words(F.col("words")))
+        .select("*", F.explode(F.array(text.drop_stop_words(F.col("words")))).alias("terms"))
     )
 
 
@@ -387,26 +387,29 @@ def _clause_holds(spark: SparkSession, clause) -> Column:
     return _predicate(spark, clause)
 
 
+def _query_hit(spark: SparkSession, groups: dict) -> Column:
+    """True when some group of the query has all its must and none of its must_not clauses."""
+    hit = F.lit(False)
+    for clauses in groups.values():
+        must = [c for c in clauses if c["occur"] == "must"]
+        must_not = [c for c in clauses if c["occur"] == "must_not"]
+        if not must:
+            continue
+        cond = F.lit(True)
+        for c in must:
+            cond = cond & _clause_holds(spark, c)
+        for c in must_not:
+            cond = cond & ~F.coalesce(_clause_holds(spark, c), F.lit(False))
+        hit = hit | cond
+    return hit
+
+
 def _per_query(spark: SparkSession, queries: dict, score: bool) -> Column:
     """An array with one ``(query_id, hit[, score])`` struct per query."""
     norm_col = norm(F.size("terms"))
     entries = []
     for query_id, groups in queries.items():
-        group_hits = []
-        for clauses in groups.values():
-            must = [c for c in clauses if c["occur"] == "must"]
-            must_not = [c for c in clauses if c["occur"] == "must_not"]
-            if not must:
-                continue
-            cond = F.lit(True)
-            for c in must:
-                cond = cond & _clause_holds(spark, c)
-            for c in must_not:
-                cond = cond & ~F.coalesce(_clause_holds(spark, c), F.lit(False))
-            group_hits.append(cond)
-        hit = F.lit(False)
-        for g in group_hits:
-            hit = hit | g
+        hit = _query_hit(spark, groups)
         fields = [F.lit(query_id).cast("bigint").alias("query_id"), hit.alias("hit")]
         if score:
             positive = [c for cl in groups.values() for c in cl if c["occur"] != "must_not"]
@@ -436,7 +439,11 @@ def select_matching(spark: SparkSession, searchable: DataFrame, clauses: DataFra
     """The searchable rows matching at least one query, each once, with all their columns."""
     queries = small_query_set(clauses)
     if queries is not None:
-        return searchable.where(F.exists(_per_query(spark, queries, score=False), lambda q: q.getField("hit")))
+        # One OR over the queries: evaluation stops at the first that matches.
+        any_hit = F.lit(False)
+        for groups in queries.values():
+            any_hit = any_hit | _query_hit(spark, groups)
+        return searchable.where(any_hit)
     hits = _matching_groups(spark, searchable, clauses)[0].select("line_id").distinct()
     return searchable.join(hits, "line_id", "left_semi")
 
