@@ -128,18 +128,23 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     links = undirected_links(edges).distinct().checkpoint(eager=True)
     labels = vertices.select("id", F.col("id").alias("component")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        from_neighbours = links.join(labels.withColumnRenamed("id", "other"), "other").select("id", "component")
-        best = from_neighbours.unionByName(labels).groupBy("id").agg(F.min("component").alias("component"))
+        # Each vertex's previous label rides along as ``old``, so the
+        # convergence test reads the checkpointed round without another join.
+        from_neighbours = links.join(labels.withColumnRenamed("id", "other"), "other").select(
+            "id", "component", F.lit(None).cast("bigint").alias("old")
+        )
+        own = labels.select("id", "component", F.col("component").alias("old"))
+        best = from_neighbours.unionByName(own).groupBy("id").agg(
+            F.min("component").alias("component"), F.max("old").alias("old")
+        )
         hop = best.select(F.col("id").alias("component"), F.col("component").alias("jump"))
         new = (
             best.join(hop, "component", "left")
-            .select("id", F.least("component", F.coalesce("jump", "component")).alias("component"))
+            .select("id", F.least("component", F.coalesce("jump", "component")).alias("component"), "old")
             .checkpoint(eager=True)
         )
-        changed = new.join(labels.withColumnRenamed("component", "old"), "id").where(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = new
+        changed = new.where(F.col("component") != F.col("old")).limit(1).count()
+        labels = new.select("id", "component")
         if changed == 0:
             break
     return labels
