@@ -17,7 +17,9 @@ def _expected(keys):
 def test_ranks_with_a_hot_key(spark):
     keys = [7] * 100 + list(range(200)) + [3, 3, 250, -5, 7]
     df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "row long, k long")
-    got = rank_by(df, "k", partitions=4).collect()
+    ranked = rank_by(df, "k", partitions=4)
+    assert ranked.columns == ["row", "k", "rank"]
+    got = ranked.collect()
     assert sorted(r.row for r in got) == list(range(len(keys)))
     expected = _expected(keys)
     assert all(r.rank == expected[r.k] for r in got)

@@ -53,4 +53,4 @@ def rank_by(
     )
     if unique:
         return ranked.drop("_part", "_offset", "_n")
-    return df.join(ranked.select(key, rank_col), key)
+    return df.join(ranked.select(key, rank_col), key).select(*df.columns, rank_col)
