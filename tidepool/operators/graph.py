@@ -156,13 +156,16 @@ def k_core(vertices: DataFrame, edges: DataFrame, k: int, max_rounds: int = 1000
     Returns ``id, core_degree`` for the remaining vertices.
     """
     alive = vertices.select("id").checkpoint(eager=True)
+    alive_count = alive.count()
     live_edges = edges.select("src", "dst").checkpoint(eager=True)
     for _ in range(max_rounds):
         deg = alive.join(degrees(live_edges), "id", "left").select(
             "id", F.coalesce("degree", F.lit(0)).alias("degree")
         )
         survivors = deg.where(F.col("degree") >= k).checkpoint(eager=True)
-        removed = alive.count() - survivors.count()
+        survivor_count = survivors.count()
+        removed = alive_count - survivor_count
+        alive_count = survivor_count
         ids = survivors.select("id")
         live_edges = (
             live_edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
