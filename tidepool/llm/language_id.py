@@ -114,8 +114,13 @@ def train(labelled: DataFrame, per_language: int = 1_000) -> LanguageModel | Non
     frequencies, total = document_frequencies(rows)
     if not total:
         return None
+    # A threshold on the hash leaves about twice the wanted rows of each language,
+    # so only those move, however many rows a common language has.
+    sizes = F.broadcast(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows")))
+    near = F.pmod("_order", F.lit(1 << 30)) * F.col("_rows") < 2.0 * per_language * (1 << 30)
     order = Window.partitionBy("lang").orderBy("_order", "text")
-    picked = rows.withColumn("_order", F.xxhash64("text")).withColumn("_row", F.row_number().over(order))
+    hashed = rows.withColumn("_order", F.xxhash64("text"))
+    picked = hashed.join(sizes, "lang").where(near).withColumn("_row", F.row_number().over(order))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import archives, language_id, packing, tokens, toxicity, training_order
+from tidepool.llm import archives, class_ngrams, language_id, packing, private_data, tokens, toxicity, training_order
 from tidepool.llm.storage import keep, new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -31,6 +31,24 @@ def remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probability of every document under a class bigram model of six sevenths of them."""
+    held_out = F.coalesce(remainder(7) == 2, F.lit(False))
+    scored = class_ngrams.score(table(spark, tables, "documents").select("doc_id", "text", (~held_out).alias("learned")))
+    return scored.withColumn("held_out", ~F.col("learned")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def private_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of the usual forms, and all spans."""
+    documents = table(spark, tables, "documents").select("doc_id", "text")
+    found = private_data.find(documents, private_data.train(documents))
+    count = lambda kind: F.regexp_count("base_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
 def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     documents = table(spark, tables, "documents")
