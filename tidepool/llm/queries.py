@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import archives, class_ngrams, language_id, packing, private_data, tokens, toxicity, training_order
+from tidepool.llm import archives, class_ngrams, language_id, near_duplicates, packing, private_data, tokens, toxicity, training_order
 from tidepool.llm.storage import keep, new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -69,6 +69,12 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("doc_id", F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85 of 100 three-word shingles."""
+    documents = table(spark, tables, "documents").select("doc_id", "text")
+    return near_duplicates.group_near_duplicates(documents, words=3, percent=85)
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Documents as token pieces packed into sequences of 1024 tokens; ids as their checksum."""
     pieces = tokens.token_pieces(table(spark, tables, "documents"), tokenizer_path())
