@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators.graph import connected_components
+
 
 def deal_cells(members: DataFrame, keys: list[str], row: str, block_rows: int) -> DataFrame:
     """Deal the members of each group to cells of at most about two blocks.
@@ -25,6 +27,18 @@ def deal_cells(members: DataFrame, keys: list[str], row: str, block_rows: int) -
     ).drop("_other")
 
 
+def smallest_ids(nodes: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
+    """``node, component_id``: the smallest id among all nodes reachable over ``links`` (``a, b``)."""
+    linked = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
+    groups = connected_components(linked, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    named = nodes.select("node", id_column).join(groups.withColumnRenamed("id", "node"), "node")
+    smallest = named.groupBy("component").agg(F.min(id_column).alias("_smallest"))
+    in_groups = named.join(smallest, "component").select("node", "_smallest")
+    return nodes.select("node", id_column).join(in_groups, "node", "left").select(
+        "node", F.coalesce("_smallest", id_column).alias("component_id")
+    )
+
+
 class Links:
     """Which of a cell's members are connected, and the links that connect them."""
 

@@ -23,10 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.blocks import Links, deal_cells
+from tidepool.llm.blocks import Links, deal_cells, smallest_ids
 from tidepool.llm.storage import keep
 from tidepool.llm.words import BASE, hash_words, mix, slices
-from tidepool.operators.graph import connected_components
 
 RETAINED = 32
 SHORT_LIST = 16
@@ -187,14 +186,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     compared = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(members.select("node")).distinct()
     sets = keep(full_sets(documents, nodes.join(compared, "node", "left_semi"), words), "shingle-sets")
     links = keep(verify(pairs, sets, percent).union(link_long_lists(members, sets, percent)).distinct(), "links")
-    linked = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
-    groups = connected_components(linked, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    named = nodes.select("node", "doc_id").join(groups.withColumnRenamed("id", "node"), "node")
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("_smallest"))
-    in_groups = named.join(smallest, "component").select("node", "_smallest")
-    own = nodes.select("node", "doc_id").join(in_groups, "node", "left").select(
-        "node", F.coalesce("_smallest", "doc_id").alias("component_id")
-    )
+    own = smallest_ids(nodes, links, "doc_id")
     return described.join(own, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     ).withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import archives, class_ngrams, language_id, near_duplicates, packing, private_data, tokens, toxicity, training_order
+from tidepool.llm import archives, class_ngrams, decontamination, language_id, near_duplicates, packing, private_data, similar_vectors, tokens, toxicity, training_order
 from tidepool.llm.storage import keep, new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -75,6 +75,11 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(documents, words=3, percent=85)
 
 
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents hold a passage of which benchmark item, and how similar it is."""
+    return decontamination.find_passages(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Documents as token pieces packed into sequences of 1024 tokens; ids as their checksum."""
     pieces = tokens.token_pieces(table(spark, tables, "documents"), tokenizer_path())
@@ -82,6 +87,11 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     return packing.pack(checked, ["doc_id", "piece"])
 
 
+def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9, and each one's number of links."""
+    return similar_vectors.link_vectors(table(spark, tables, "embeddings"))
+
+
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Pages written to WARC packages and read back: size, digest, and what each repeats."""
     read = archives.archive_pages(table(spark, tables, "pages"))
