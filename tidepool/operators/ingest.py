@@ -6,6 +6,10 @@ duplicate the parse into several filter expressions nor prune the schema;
 pruning would skip the type checks of unread fields and accept lines whose
 fields have the wrong type.
 
+The JSON reader takes a number or an object for text where the schema wants a
+string, so lines in which that may have happened get their text fields checked
+one by one.
+
 A line is an *activity* when it is one JSON object whose fields all have
 their schema types and whose ``id`` is a non-null string.  Other non-empty
 lines are *malformed* (not JSON, not an object, truncated, a field of the
@@ -17,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.functions import fields
 from tidepool.schema import ACTIVITY, CORRUPT_COLUMN, PARSE_SCHEMA
@@ -26,17 +31,78 @@ ACTIVITY_KIND = "activity"
 MALFORMED = "malformed"
 NOT_ACTIVITY = "not_activity"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+}
+
+# Fields read as text that may hold any JSON value, by the record they stand in.
+_ANY_VALUE = {("geo", "coordinates"), ("actor", "utcOffset"), ("media", "id")}
 
 ACTIVITY_FIELDS = [f.name for f in ACTIVITY.fields]
 
 
+def _text_names(schema: T.DataType, parent: str = "") -> tuple[set[str], set[str]]:
+    """Names of fields that are always text, and names that are something else somewhere."""
+    if isinstance(schema, T.ArrayType):
+        return _text_names(schema.elementType, parent)
+    if isinstance(schema, T.MapType):
+        return _text_names(schema.valueType, parent)
+    text, other = set(), set()
+    for field in schema.fields if isinstance(schema, T.StructType) else []:
+        strict = isinstance(field.dataType, T.StringType) and (parent, field.name) not in _ANY_VALUE
+        (text if strict else other).add(field.name)
+        below = _text_names(field.dataType, field.name)
+        text, other = text | below[0], other | below[1]
+    return text - other, other
+
+
+# A text field's name followed by a value that is neither a string nor null.
+# Quotes inside JSON strings are escaped, so this only finds field names.
+_ODD_TEXT = rf'"(?:{"|".join(sorted(_text_names(ACTIVITY)[0]))})"\s*:\s*[^"n\s]|"languages"\s*:\s*\[[^\]]*[^"\]\s]\s*[,\]]'
+_NOT_A_STRING = r"^(-?[0-9.]+([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
+
+
+def _has_text(value: str, schema: T.DataType, name: str = "", parent: str = "") -> str:
+    """SQL that tells whether a JSON value holds strings (or nulls) wherever ``schema`` has text."""
+    if isinstance(schema, T.StringType) and (parent, name) not in _ANY_VALUE:
+        return f"coalesce(schema_of_variant({value}) IN ('STRING', 'VOID'), true)"
+    if isinstance(schema, T.ArrayType):
+        item = f"{name}_item"
+        inside = _has_text(item, schema.elementType, name, parent)
+        return f"coalesce(forall(try_variant_get({value}, '$', 'array<variant>'), {item} -> {inside}), true)"
+    if isinstance(schema, T.MapType):
+        items = f"map_values(try_variant_get({value}, '$', 'map<string,variant>'))"
+        return f"coalesce(forall({items}, {name}_item -> {_has_text(f'{name}_item', schema.valueType, name, parent)}), true)"
+    below = [
+        _has_text(f"try_variant_get({value}, '$.{field.name}', 'variant')", field.dataType, field.name, name)
+        for field in (schema.fields if isinstance(schema, T.StructType) else [])
+    ]
+    return " AND ".join(found for found in below if found != "true") or "true"
+
+
+# Lines are checked inside ``forall``, so each is parsed again at most once.
+_TEXT_IS_TEXT = f"forall(array(try_parse_json(raw)), line -> {_has_text('line', ACTIVITY)})"
+
+
+def _wrong_text(raw: Column, parsed: Column) -> Column:
+    """Whether a text field holds another kind of value; looks closely only where that may be."""
+    shared = parsed.getField("object")
+    ids = [parsed["id"], parsed["actor"]["id"], shared["id"], shared["actor"]["id"]]
+    odd = raw.rlike(_ODD_TEXT)
+    for value in ids:
+        odd = odd | F.coalesce(value.rlike(_NOT_A_STRING), F.lit(False))
+    return F.when(odd, ~F.expr(_TEXT_IS_TEXT)).otherwise(F.lit(False))
+
+
 def _line_kind(raw: Column, parsed: Column) -> Column:
-    complete_object = raw.rlike(r"\}\s*$")
+    # Text after the object would make a second item or break the list.
+    one_object = raw.rlike(r"\}\s*$") & F.coalesce(F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1, F.lit(False))
     return (
         F.when(F.length(raw) == 0, F.lit(EMPTY))
         .when(
-            parsed.isNull() | parsed.getField(CORRUPT_COLUMN).isNotNull() | ~complete_object,
+            parsed.isNull() | parsed.getField(CORRUPT_COLUMN).isNotNull() | ~one_object | _wrong_text(raw, parsed),
             F.lit(MALFORMED),
         )
         .when(parsed.getField("id").isNull(), F.lit(NOT_ACTIVITY))
