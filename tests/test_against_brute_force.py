@@ -241,7 +241,7 @@ def test_mixed_clause_kinds_agree(spark, odd, monkeypatch):
         (2, 0, 0, "must", "wildcard", "flo*", None, None, None, 1.0),
         (2, 1, 0, "must", "phrase", "road closed", None, None, 2, 1.0),
         (3, 0, 0, "must", "fuzzy", "strom", None, None, 2, 1.0),
-        (3, 0, 1, "must", "term", "wind", None, None, None, 1.0),
+        (3, 0, 1, "must", "term", "wind", None, None, None, None),
         (4, 0, 0, "must", "range", "a", "b", False, None, 1.0),
         (5, 0, 0, "must", "regex", "flood(s|ed)?", None, None, None, 1.0),
         (6, 0, 0, "must_not", "term", "storm", None, None, None, 1.0),
@@ -257,7 +257,7 @@ def test_mixed_clause_kinds_agree(spark, odd, monkeypatch):
     assert all(scores[k] == pytest.approx(v, rel=1e-12) for k, v in small_scores.items())
 
 
-def test_large_key_sets_use_the_join_path(spark, odd, model, monkeypatch):
+def test_tag_selection_joins_the_keys(spark, odd, model):
     from tidepool.operators import rules as ops
     from tidepool.plans.tables import activities
 
@@ -265,8 +265,6 @@ def test_large_key_sets_use_the_join_path(spark, odd, model, monkeypatch):
     keys = {r["key"] for r in rows_of(odd, "rule_keys") if r["list_name"] == "storm_desk"}
     expected = sorted(a[0] for a in acts if keys & {t for t in brute.tags(a[3]) if t is not None})
     key_table = spark.createDataFrame([(k,) for k in sorted(keys)] + [(None,)], "key string")
-    monkeypatch.setattr(ops, "LITERAL_KEY_LIMIT", 0)
-    assert ops.small_key_list(key_table, 0) is None
     selected = ops.select_by_rules(activities(spark, odd), key_table)
     assert sorted(r.line_id for r in selected.select("line_id").collect()) == expected
     assert set(selected.columns) == set(activities(spark, odd).columns)

@@ -72,7 +72,8 @@ def test_search_job_reports_rejected_queries(spark, lines, tmp_path):
     queries = tmp_path / "queries.txt"
     queries.write_text("storm\n  \nstorm -rt\nflood\n", encoding="utf-8")
     out = str(tmp_path / "hits")
-    rejected = jobs.search_job(spark, lines, read_query_file(spark, str(queries)), out)
+    refused = jobs.search_job(spark, lines, read_query_file(spark, str(queries)), out)
+    rejected = [tuple(r) for r in refused.collect()]
     assert rejected == [(3, "storm -rt")]
     assert sorted(_text_lines(out)) == sorted(NINE_LINES[i] for i in (0, 1, 2))
 

@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "extract-geo":
         jobs.extract_geo_job(lines, args.out)
     elif args.job == "search":
-        for line_no, query in jobs.search_job(spark, lines, read_query_file(spark, args.queries), args.out):
+        for line_no, query in jobs.search_job(spark, lines, read_query_file(spark, args.queries), args.out).toLocalIterator():
             print(f"rejected query line {line_no}: {query!r}")
     elif args.job == "mention-graph":
         jobs.mention_graph_job(lines, args.out, args.min_degree)

@@ -118,7 +118,7 @@ def undirected_links(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components: ``id, component`` = smallest id connected to it.
 
     Each round a vertex takes the least label among itself and its neighbours,
@@ -127,7 +127,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     links = undirected_links(edges).distinct().checkpoint(eager=True)
     labels = vertices.select("id", F.col("id").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         # Each vertex's previous label rides along as ``old``, so the
         # convergence test reads the checkpointed round without another join.
         from_neighbours = links.join(labels.withColumnRenamed("id", "other"), "other").select(
@@ -137,7 +138,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         best = from_neighbours.unionByName(own).groupBy("id").agg(
             F.min("component").alias("component"), F.max("old").alias("old")
         )
-        hop = best.select(F.col("id").alias("component"), F.col("component").alias("jump"))
+        # Labels that stand for themselves lead nowhere; the others are few.
+        hop = best.where(F.col("component") != F.col("id")).select(
+            F.col("id").alias("component"), F.col("component").alias("jump")
+        )
         new = (
             best.join(hop, "component", "left")
             .select("id", F.least("component", F.coalesce("jump", "component")).alias("component"), "old")
@@ -145,12 +149,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         )
         changed = new.where(F.col("component") != F.col("old")).limit(1).count()
         labels = new.select("id", "component")
-        if changed == 0:
-            break
     return labels
 
 
-def k_core(vertices: DataFrame, edges: DataFrame, k: int, max_rounds: int = 100000) -> DataFrame:
+def k_core(vertices: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     """The k-core: repeatedly drop vertices of degree below ``k`` (self-loops count 2).
 
     Returns ``id, core_degree`` for the remaining vertices.
@@ -158,7 +160,7 @@ def k_core(vertices: DataFrame, edges: DataFrame, k: int, max_rounds: int = 1000
     alive = vertices.select("id").checkpoint(eager=True)
     alive_count = alive.count()
     live_edges = edges.select("src", "dst").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         deg = alive.join(degrees(live_edges), "id", "left").select(
             "id", F.coalesce("degree", F.lit(0)).alias("degree")
         )
@@ -175,7 +177,6 @@ def k_core(vertices: DataFrame, edges: DataFrame, k: int, max_rounds: int = 1000
         alive = ids
         if removed == 0:
             return survivors.withColumnRenamed("degree", "core_degree")
-    raise RuntimeError("k-core did not settle")
 
 
 def label_propagation(vertices: DataFrame, edges: DataFrame, steps: int) -> DataFrame:

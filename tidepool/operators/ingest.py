@@ -64,26 +64,35 @@ _ODD_TEXT = rf'"(?:{"|".join(sorted(_text_names(ACTIVITY)[0]))})"\s*:\s*[^"n\s]|
 _NOT_A_STRING = r"^(-?[0-9.]+([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
 
 
-def _has_text(value: str, schema: T.DataType, name: str = "", parent: str = "") -> str:
-    """SQL that tells whether a JSON value holds strings (or nulls) wherever ``schema`` has text."""
-    if isinstance(schema, T.StringType) and (parent, name) not in _ANY_VALUE:
-        return f"coalesce(schema_of_variant({value}) IN ('STRING', 'VOID'), true)"
+def _text_paths(schema: T.DataType, path: str = "$", name: str = "", parent: str = "") -> list[tuple[str, str]]:
+    """Where text stands: ``(path, "")``, or a list's path and the path within its items."""
+    if isinstance(schema, T.StringType):
+        return [] if (parent, name) in _ANY_VALUE else [(path, "")]
     if isinstance(schema, T.ArrayType):
-        item = f"{name}_item"
-        inside = _has_text(item, schema.elementType, name, parent)
-        return f"coalesce(forall(try_variant_get({value}, '$', 'array<variant>'), {item} -> {inside}), true)"
+        return [(path, inside) for inside, _ in _text_paths(schema.elementType, "$", name, parent)]
     if isinstance(schema, T.MapType):
-        items = f"map_values(try_variant_get({value}, '$', 'map<string,variant>'))"
-        return f"coalesce(forall({items}, {name}_item -> {_has_text(f'{name}_item', schema.valueType, name, parent)}), true)"
-    below = [
-        _has_text(f"try_variant_get({value}, '$.{field.name}', 'variant')", field.dataType, field.name, name)
-        for field in (schema.fields if isinstance(schema, T.StructType) else [])
-    ]
-    return " AND ".join(found for found in below if found != "true") or "true"
+        sizes = [_text_paths(schema.valueType, f"{path}.{size}", size, name) for size in _SIZES]
+        return [found for paths in sizes for found in paths]
+    fields = schema.fields if isinstance(schema, T.StructType) else []
+    return [found for f in fields for found in _text_paths(f.dataType, f"{path}.{f.name}", f.name, name)]
 
 
-# Lines are checked inside ``forall``, so each is parsed again at most once.
-_TEXT_IS_TEXT = f"forall(array(try_parse_json(raw)), line -> {_has_text('line', ACTIVITY)})"
+# Names under which a picture's sizes are given.
+_SIZES = ["thumb", "small", "medium", "large"]
+
+
+def _text_is_text() -> str:
+    """SQL that tells whether a line holds strings (or nulls) wherever the schema has text."""
+    is_text = "coalesce(schema_of_variant(try_variant_get({0}, {1}, 'variant')) IN ('STRING', 'VOID'), true)"
+    paths = _text_paths(ACTIVITY)
+    single = ", ".join(f"'{path}'" for path, inside in paths if not inside)
+    listed = ", ".join(f"struct('{path}' AS list, '{inside}' AS field)" for path, inside in paths if inside)
+    items = f"forall(try_variant_get(line, at.list, 'array<variant>'), item -> {is_text.format('item', 'at.field')})"
+    # Inside ``forall`` a line is parsed again at most once.
+    return (
+        f"forall(array(try_parse_json(raw)), line -> forall(array({single}), at -> {is_text.format('line', 'at')})"
+        f" AND forall(array({listed}), at -> coalesce({items}, true)))"
+    )
 
 
 def _wrong_text(raw: Column, parsed: Column) -> Column:
@@ -93,7 +102,7 @@ def _wrong_text(raw: Column, parsed: Column) -> Column:
     odd = raw.rlike(_ODD_TEXT)
     for value in ids:
         odd = odd | F.coalesce(value.rlike(_NOT_A_STRING), F.lit(False))
-    return F.when(odd, ~F.expr(_TEXT_IS_TEXT)).otherwise(F.lit(False))
+    return F.when(odd, ~F.expr(_text_is_text())).otherwise(F.lit(False))
 
 
 def _line_kind(raw: Column, parsed: Column) -> Column:

@@ -137,7 +137,8 @@ def whole_regex(regex: str) -> str:
 def check_regex(spark: SparkSession, regex: str) -> None:
     """Raise ValueError when Spark's (Java) regex engine rejects the expression."""
     try:
-        spark.range(1).select(F.lit("x").rlike(whole_regex(regex))).collect()
+        # The bare expression too: wrapping it may pair up stray parentheses.
+        spark.range(1).select(F.lit("x").rlike(regex), F.lit("x").rlike(whole_regex(regex))).collect()
     except Exception as err:
         raise ValueError(f"invalid regular expression: {regex!r}") from err
 
@@ -214,6 +215,11 @@ def _predicate(spark: SparkSession, clause) -> Column:
     raise ValueError(f"unknown clause kind {kind!r}")
 
 
+def clause_boost() -> Column:
+    """A clause without a boost weighs as much as one with 1."""
+    return F.coalesce(F.col("boost"), F.lit(1.0))
+
+
 def clause_hits(spark: SparkSession, searchable: DataFrame, clauses: DataFrame) -> DataFrame:
     """Rows ``line_id, query_id, group_id, clause_id, occur, kind, tf, boost`` for every clause that holds.
 
@@ -223,7 +229,7 @@ def clause_hits(spark: SparkSession, searchable: DataFrame, clauses: DataFrame)
     execution broadcasts them when their measured size is small.
     """
     term_clauses = clauses.where(F.col("kind") == "term").select(
-        "query_id", "group_id", "clause_id", "occur", "kind", F.col("value").alias("term"), "boost"
+        "query_id", "group_id", "clause_id", "occur", "kind", F.col("value").alias("term"), clause_boost().alias("boost")
     )
     vocabulary = term_clauses.select("term").distinct()
     post_terms = (
@@ -330,7 +336,7 @@ def relevance(spark: SparkSession, searchable: DataFrame, clauses: DataFrame) ->
     positive = clauses.where(F.col("occur") != "must_not")
     query_stats = positive.groupBy("query_id").agg(
         F.count(F.lit(1)).alias("positive_clauses"),
-        F.sum(F.when(F.col("kind") == "term", F.pow(F.lit(IDF) * F.col("boost"), 2))).alias("weight_sq"),
+        F.sum(F.when(F.col("kind") == "term", F.pow(F.lit(IDF) * clause_boost(), 2))).alias("weight_sq"),
     )
     sums = (
         hits.where(F.col("occur") != "must_not")

@@ -10,7 +10,7 @@ also pre-aggregates before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import fields
@@ -106,24 +106,35 @@ def distinct_authors_per_rule(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def counted_values(values: Column) -> Column:
+    """An array's distinct values, each as ``(value, n)`` with its number of uses."""
+    values = F.coalesce(values, F.array().cast("array<string>"))
+    uses = lambda value: F.size(F.filter(values, lambda x: x.eqNullSafe(value)))
+    return F.transform(F.array_distinct(values), lambda v: F.struct(v.alias("value"), uses(v).alias("n")))
+
+
+def uses_and_posts(posts: DataFrame, values: Column, name: str, uses: str) -> DataFrame:
+    """Per value: its uses, and the activities that use it.
+
+    Repeats within an activity are counted in its own array, so the only
+    shuffle moves one partial sum per value and task.
+    """
+    return (
+        posts.select(F.explode(counted_values(values)).alias("v"))
+        .groupBy(F.col("v.value").alias(name))
+        .agg(F.sum("v.n").alias(uses), _count())
+    )
+
+
 def media_type_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Media attachments per type and the activities carrying that type."""
-    media = activities(spark, tables).select(
-        "line_id", F.explode(F.col("twitter_entities.media")).alias("m")
-    ).select("line_id", F.col("m.type").alias("type"))
-    per_post = media.groupBy("type", "line_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_post.groupBy("type").agg(F.sum("n").alias("items"), _count())
+    return uses_and_posts(activities(spark, tables), F.col("twitter_entities.media.type"), "type", "items")
 
 
 def top_hashtags(spark: SparkSession, tables: str, k: int = 50) -> DataFrame:
     """The ``k`` most used hashtags (lowercased), with uses and posts."""
-    tags = activities(spark, tables).select(
-        "line_id", F.explode(F.col("twitter_entities.hashtags.text")).alias("text")
-    ).where(F.col("text").isNotNull())
-    per_post = tags.groupBy(fields.lower_hashtag("text").alias("hashtag"), "line_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    counts = per_post.groupBy("hashtag").agg(F.sum("n").alias("uses"), _count())
+    tags = F.transform("twitter_entities.hashtags.text", fields.lower_hashtag)
+    counts = uses_and_posts(activities(spark, tables), tags, "hashtag", "uses").where(F.col("hashtag").isNotNull())
     top = counts.orderBy(F.desc("uses"), F.asc("hashtag")).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("uses"), F.asc("hashtag"))).cast("int").alias("rank"),
@@ -159,14 +170,8 @@ def url_domain_counts(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.col("twitter_entities.urls.expanded_url"), F.array()),
         F.coalesce(F.col("twitter_entities.media.expanded_url"), F.array()),
     )
-    hosts = (
-        activities(spark, tables)
-        .select("line_id", F.explode(urls).alias("url"))
-        .select("line_id", fields.url_host("url").alias("host"))
-        .where(F.col("host").isNotNull())
-    )
-    per_post = hosts.groupBy("host", "line_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_post.groupBy("host").agg(F.sum("n").alias("links"), _count())
+    hosts = F.transform(urls, fields.url_host)
+    return uses_and_posts(activities(spark, tables), hosts, "host", "links").where(F.col("host").isNotNull())
 
 
 def source_client_counts(spark: SparkSession, tables: str) -> DataFrame:

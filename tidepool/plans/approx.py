@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from tidepool.plans.tables import activities
 # 1% keeps every estimate well inside a 5% error bound.
 DISTINCT_RSD = 0.01
 
-# Frequent-items sketch size for heavy-hitter search; the sketch's count
-# error stays far below 0.001 of all uses at this size.
-HEAVY_HITTER_ITEMS = 10000
+# The frequent-items sketch tracks this many items for each that can reach the
+# wanted share, which keeps its count error far below a quarter of the share.
+ITEMS_PER_HEAVY_HITTER = 100
 
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the values.
 QUANTILE_ACCURACY = 10000
@@ -46,7 +48,7 @@ def approx_top_hashtags(spark: SparkSession, tables: str, share: float = 0.01) -
     top_k = max(1, int(2 / share) + 1)
     summary = tags.agg(
         F.count(F.lit(1)).alias("total"),
-        F.expr(f"approx_top_k(hashtag, {top_k}, {HEAVY_HITTER_ITEMS})").alias("items"),
+        F.expr(f"approx_top_k(hashtag, {top_k}, {math.ceil(ITEMS_PER_HEAVY_HITTER / share)})").alias("items"),
     )
     return (
         summary.select("total", F.explode("items").alias("it"))

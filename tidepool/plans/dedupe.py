@@ -27,7 +27,8 @@ def duplicate_ids_report(spark: SparkSession, tables: str) -> DataFrame:
     """Ids held by two or more lines: line count, distinct raw texts, first and last line_id."""
     per_text = (
         activities(spark, tables)
-        .groupBy("id", "raw")
+        # A digest stands for the text, so no line's text is shuffled.
+        .groupBy("id", F.sha2("raw", 256).alias("text"))
         .agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("lo"), F.max("line_id").alias("hi"))
     )
     return (

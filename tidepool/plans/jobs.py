@@ -61,48 +61,60 @@ def read_ingested_activities(spark: SparkSession, out: str) -> DataFrame:
     return table.select("line_id", "file_name", "raw", "activity.*")
 
 
-def count_rules_job(lines: DataFrame, out: str) -> int:
-    """Write ``Rule: <tag>, Count: <n>`` lines and return the total activity count."""
-    acts, observation = _observed_activities(lines, "count_rules")
-    report = rules.rule_report_lines(rules.rule_counts(acts))
-    report.write.mode("overwrite").text(out)
+def _reported(observation: Observation) -> int:
     total = observation.get["activities"]
     log.warning("activities: %d", total)
     return total
 
 
+def count_rules_job(lines: DataFrame, out: str) -> int:
+    """Write matches per tag to the table ``<out>-counts`` and as ``Rule: <tag>, Count: <n>`` lines
+    to ``out``; return the total activity count."""
+    acts, observation = _observed_activities(lines, "count_rules")
+    write_table(rules.rule_counts(acts), f"{out}-counts")
+    counts = lines.sparkSession.read.parquet(f"{out}-counts")
+    rules.rule_report_lines(counts).write.mode("overwrite").text(out)
+    return _reported(observation)
+
+
+def write_selection(selected: DataFrame, out: str) -> None:
+    """Write the selected lines to the table ``<out>-rows``, and from it as gzipped text to ``out``."""
+    write_table(selected.select("line_id", "raw"), f"{out}-rows")
+    write_lines(selected.sparkSession.read.parquet(f"{out}-rows"), out)
+
+
 def select_rules_job(lines: DataFrame, keys: DataFrame, out: str) -> int:
-    """Write the raw lines of activities with any tag in ``keys``; return the activity count."""
+    """Write the activities with any tag in ``keys``; return the activity count."""
     acts, observation = _observed_activities(lines, "select_rules")
-    write_lines(rules.select_by_rules(acts, keys), out)
-    return observation.get["activities"]
+    write_selection(rules.select_by_rules(acts.select("line_id", "raw", "gnip"), keys), out)
+    return _reported(observation)
 
 
 def select_ids_job(lines: DataFrame, ids: DataFrame, out: str) -> int:
-    """Write the raw lines of activities whose full id is in ``ids``; return the activity count."""
+    """Write the activities whose full id is in ``ids``; return the activity count."""
     acts, observation = _observed_activities(lines, "select_ids")
-    write_lines(rules.select_by_ids(acts, ids), out)
-    return observation.get["activities"]
+    write_selection(rules.select_by_ids(acts, ids), out)
+    return _reported(observation)
 
 
 def extract_geo_job(lines: DataFrame, out: str) -> None:
-    """Write the raw lines of geotagged activities."""
-    write_lines(rules.select_geo(ingest.parse_activities(lines)), out)
+    """Write the geotagged activities."""
+    write_selection(rules.select_geo(ingest.parse_activities(lines)), out)
 
 
-def search_job(spark: SparkSession, lines: DataFrame, query_lines: DataFrame, out: str) -> list[tuple[int, str]]:
-    """Validate the query file, then write the raw lines of posts matching any accepted query.
+def report_rejected_queries(query_lines: DataFrame, out: str) -> DataFrame:
+    """Write the refused query lines to the table ``<out>-rejected`` and return them as ``line_no, query``."""
+    write_table(search.rejected_queries(query_lines), f"{out}-rejected")
+    rejected = query_lines.sparkSession.read.parquet(f"{out}-rejected")
+    log.warning("query lines refused for operator syntax: %d, listed in %s-rejected", rejected.count(), out)
+    return rejected
 
-    Returns the rejected query lines as ``(line_no, query)``; they are
-    reported and not run.
-    """
-    rejected = [(r["line_no"], r["query"]) for r in search.rejected_queries(query_lines).collect()]
-    for line_no, query in rejected:
-        log.warning("query line %d rejected (operator syntax): %r", line_no, query)
+
+def search_job(spark: SparkSession, lines: DataFrame, query_lines: DataFrame, out: str) -> DataFrame:
+    """Report refused query lines, then write the posts matching any other; returns the refused lines."""
+    rejected = report_rejected_queries(query_lines, out)
     posts = search.posts(ingest.parse_activities(lines))
-    clauses = search.clause_table(query_lines)
-    hits = search.match_clauses(spark, posts, clauses).select("line_id").distinct()
-    write_lines(posts.join(hits, "line_id", "left_semi"), out)
+    write_selection(search.select_matching(spark, posts, search.clause_table(query_lines)), out)
     return rejected
 
 

@@ -28,6 +28,8 @@ GEXF_HEADER = [
     "    </attributes>",
     "    <nodes>",
 ]
+# Characters that an XML 1.0 document can't hold, not even as references.
+NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 GEXF_MIDDLE = ["    </nodes>", "    <edges>"]
 GEXF_FOOTER = ["    </edges>", "  </graph>", "</gexf>"]
 
@@ -47,7 +49,7 @@ def write_gexf(vertices: DataFrame, edges: DataFrame, path: str, partitions: int
     from tidepool.functions.xml import escape_xml
 
     spark = vertices.sparkSession
-    label = F.coalesce(escape_xml(F.col("name")), F.lit(""))
+    label = F.coalesce(escape_xml(F.regexp_replace("name", NOT_IN_XML, "")), F.lit(""))
     node_lines = vertices.select(
         F.lit(1).alias("section"),
         F.col("id").alias("k1"),

@@ -108,10 +108,8 @@ def start_search(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         posts = search.posts(ingest.parse_activities(batch))
-        hits = search.match_clauses(spark, posts, clauses).select("line_id").distinct()
-        posts.join(hits, "line_id", "left_semi").select("line_id", "raw").write.mode("overwrite").parquet(
-            f"{out}/batch_id={batch_id}"
-        )
+        selected = search.select_matching(spark, posts, clauses).select("line_id", "raw")
+        selected.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
