@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +36,3 @@ def smallest_ids(nodes: DataFrame, links: DataFrame, id_column: str) -> DataFram
     return nodes.select("node", id_column).join(in_groups, "node", "left").select(
         "node", F.coalesce("_smallest", id_column).alias("component_id")
     )
-
-
-class Links:
-    """Which of a cell's members are connected, and the links that connect them."""
-
-    def __init__(self, size: int):
-        self.label = np.arange(size)
-        self.found: list[tuple[int, int]] = []
-
-    def add(self, one: int, others: np.ndarray) -> None:
-        for other in others:
-            if self.label[one] != self.label[other]:
-                self.label[self.label == self.label[other]] = self.label[one]
-                self.found.append((one, int(other)))

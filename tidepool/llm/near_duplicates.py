@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.blocks import Links, deal_cells, smallest_ids
+from tidepool.llm.blocks import deal_cells, smallest_ids
 from tidepool.llm.storage import keep
 from tidepool.llm.words import BASE, hash_words, mix, slices
 
@@ -110,40 +110,44 @@ def similar(common: np.ndarray, one: int, other: np.ndarray, percent: int) -> np
     return 100 * common >= percent * (one + other - common)
 
 
-def link_cell(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> Links:
-    """Connect all members with similar sets, comparing no two that are connected already.
+def link_cell(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> np.ndarray:
+    """For each member the first one connected to it, comparing no two that are connected already.
 
     Members are taken one at a time and compared with all others.  Once those
     not yet taken are all connected with each other, nothing can be added.
     Members of one block meet in that block's own cell.
     """
-    links, sizes = Links(len(sets)), np.array([len(s) for s in sets])
+    label, sizes = np.arange(len(sets)), np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
     marked, waiting = np.zeros(codes.max() + 1, dtype=np.int64), np.ones(len(sets), dtype=bool)
     across = len(np.unique(blocks)) > 1
     while waiting.any():
-        labels, counts = np.unique(links.label[waiting], return_counts=True)
+        labels, counts = np.unique(label[waiting], return_counts=True)
         if len(labels) == 1:
             break
-        one = int(np.flatnonzero(waiting & (links.label == labels[counts.argmin()]))[0])
+        one = int(np.flatnonzero(waiting & (label == labels[counts.argmin()]))[0])
         waiting[one] = False
         own = codes[starts[one] : starts[one] + sizes[one]]
         marked[own] = 1
         common = np.add.reduceat(marked[codes], starts)
         marked[own] = 0
-        found = similar(common, sizes[one], sizes, percent) & (links.label != links.label[one])
-        links.add(one, np.flatnonzero(found & (blocks != blocks[one]) if across else found))
-    return links
+        found = similar(common, sizes[one], sizes, percent) & (label != label[one])
+        joined = np.unique(label[found & (blocks != blocks[one]) if across else found])
+        label[np.isin(label, joined) | (label == label[one])] = min([label[one], *joined])
+    return label
 
 
 def link_long_lists(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that connect the similar members of every long list."""
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
+        # In the same order everywhere, the lists of one group name the same first member.
+        cell = cell.sort_values("node")
         nodes = cell["node"].to_numpy()
-        links = link_cell([np.frombuffer(s, np.uint64) for s in cell["shingles"]], cell["block"].to_numpy(), percent)
-        return pd.DataFrame([(nodes[a], nodes[b]) for a, b in links.found], columns=["a", "b"], dtype="int64")
+        first = link_cell([np.frombuffer(s, np.uint64) for s in cell["shingles"]], cell["block"].to_numpy(), percent)
+        moved = np.flatnonzero(first != np.arange(len(first)))
+        return pd.DataFrame({"a": nodes[moved], "b": nodes[first[moved]]})
 
     cells = deal_cells(members, ["value"], "node", BLOCK_ROWS).join(sets, "node")
     return cells.groupBy("value", "first", "second").applyInPandas(link, "a long, b long")
