@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import archives, class_ngrams, decontamination, language_id, near_duplicates, packing, private_data, similar_vectors, tokens, toxicity, training_order
-from tidepool.llm.storage import keep, new_folder
+from tidepool.llm.storage import bound_batches, keep, new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 

@@ -12,6 +12,16 @@ from tidepool.session import work_dir
 
 # Rows that one numbering group holds on average, whatever the table's size.
 GROUP_ROWS = 50_000
+# Rows handed to a Python worker at once.  Texts run to megabytes, so Spark's
+# default of 10,000 rows could fill the memory beside an executor's heap.
+BATCH_ROWS = 1_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session's Python functions take at most ``BATCH_ROWS`` rows at once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -16,7 +16,7 @@ import pyarrow as pa
 SPACES = [0x20, *range(0x09, 0x0E)]
 BASE = 0x9E3779B97F4A7C15
 # Characters hashed together; a longer text is hashed on its own.
-CHARACTERS_AT_ONCE = 1_000_000
+CHARACTERS_AT_ONCE = 250_000
 
 
 @dataclass
