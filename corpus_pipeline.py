@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm import decontamination, language_id, near_duplicates, packing, private_data, tokens
 from tidepool.llm.queries import table, tokenizer_path
-from tidepool.llm.storage import keep
+from tidepool.llm.storage import bound_batches, keep
 
 KEY = "_document_key"
 
@@ -28,6 +28,7 @@ def as_documents(keyed_docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without a recognisable language, and fill in missing languages."""
+    bound_batches(spark)
     found = language_id.predict(docs, language_id.train(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
@@ -52,6 +53,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replace personal data in texts by its kind."""
+    bound_batches(spark)
     return private_data.redact(docs, private_data.train(docs)).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
