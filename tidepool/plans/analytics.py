@@ -144,6 +144,29 @@ def top_hashtags(spark: SparkSession, tables: str, k: int = 50) -> DataFrame:
     )
 
 
+def pairs_within_posts(posts: DataFrame, values: Column, first: str, second: str) -> DataFrame:
+    """Unordered pairs of different values of one post, and how many posts hold both.
+
+    A post's values are sorted, and each is paired with those after it, so the
+    pairs come from within posts and no two posts are ever joined.
+    """
+    held = F.array_sort(F.array_distinct(F.filter(values, lambda v: v.isNotNull())))
+    heads = posts.select(held.alias("held")).select("held", F.posexplode("held").alias("at", first))
+    later = F.slice("held", F.col("at") + 2, F.size("held"))
+    return heads.select(first, F.explode(later).alias(second)).groupBy(first, second).agg(_count())
+
+
+def hashtag_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of hashtags (lowercased) used in the same post, for topic maps."""
+    tags = F.transform("twitter_entities.hashtags.text", fields.lower_hashtag)
+    return pairs_within_posts(activities(spark, tables), tags, "hashtag_a", "hashtag_b")
+
+
+def rule_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of rule tags that match the same activities, to find redundant rules."""
+    return pairs_within_posts(activities(spark, tables), fields.rule_tags("gnip"), "tag_a", "tag_b")
+
+
 def hashtag_counts_by_rule(spark: SparkSession, tables: str) -> DataFrame:
     """Posts per (rule tag, hashtag) pair, each counted once per activity."""
     acts = activities(spark, tables).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions import fields
 from tidepool.functions.xml import escape_xml
 from tidepool.operators import graph as ops
 from tidepool.plans.tables import activities
@@ -38,6 +39,28 @@ def mention_edges(spark: SparkSession, tables: str) -> DataFrame:
     return ops.edges_from_pairs(_pairs(spark, tables))
 
 
+def reply_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Weighted directed edges between screen names: how often one user replied to another."""
+    replies = activities(spark, tables).select(
+        F.col("actor.preferredUsername").alias("src"), fields.reply_screen_name("inReplyTo.link").alias("dst")
+    )
+    return ops.edges_from_pairs(replies.where(F.col("src").isNotNull() & F.col("dst").isNotNull()))
+
+
+def share_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Weighted directed edges: how often one user shared another's posts, and how many different ones."""
+    shares = activities(spark, tables).where(fields.is_share("verb")).select(
+        fields.numeric_id("actor.id").alias("src"),
+        fields.numeric_id("object.actor.id").alias("dst"),
+        fields.numeric_id("object.id").alias("original"),
+    )
+    return (
+        shares.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).alias("weight"), F.count_distinct("original").alias("originals"))
+    )
+
+
 def mention_vertices(spark: SparkSession, tables: str) -> DataFrame:
     """Users of the mention graph with their least non-null name."""
     return ops.vertices_from_pairs(_pairs(spark, tables))

@@ -3,7 +3,7 @@
 Exactly-once output comes from one of two mechanisms:
 
 * the Parquet file sink, whose commit log records every finished batch, for
-  stateless appends (geo extraction, de-duplicated ids);
+  stateless appends (geo extraction);
 * ``foreachBatch`` writing each micro-batch into its own ``batch_id=<n>``
   folder with overwrite, so a batch replayed after a failure replaces its own
   earlier attempt instead of adding to it.  Running aggregates are written
@@ -15,13 +15,9 @@ Aggregation state lives in the checkpoint folder and is partitioned by key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidepool.functions import fields
 from tidepool.operators import graph, ingest, search
@@ -154,32 +150,26 @@ def read_changelog(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------- de-duplication
 
-_DEDUPE_OUT = "id string, line_id bigint, raw string"
+FIRST_SCHEMA = "id string, line_id bigint, raw string, batch_id bigint"
 
 
-def _first_delivery(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Chunks of one id arrive as an iterator, so even a hot id is scanned in
-    # bounded memory; only the smallest line_id is kept.
-    best = None
-    for chunk in chunks:
-        row = chunk.loc[chunk["line_id"].idxmin()]
-        if best is None or row["line_id"] < best["line_id"]:
-            best = row
-    if state.exists or best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame({"id": [key[0]], "line_id": [int(best["line_id"])], "raw": [best["raw"]]})
+def start_dedupe(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Pass each activity id once: its smallest line_id in the batch where it first appears.
 
+    A batch keeps one line per id, combined inside each task first, and leaves
+    out the ids that earlier batches wrote.  Only those batches' id column is read.
+    """
 
-def start_dedupe(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Pass each activity id once: its smallest line_id in the batch where it first appears."""
-    acts = ingest.parse_activities(lines).select("id", "line_id", "raw")
-    firsts = acts.groupBy("id").applyInPandasWithState(
-        _first_delivery,
-        outputStructType=_DEDUPE_OUT,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = firsts.writeStream.format("parquet").option("path", out).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        firsts = ingest.parse_activities(batch).groupBy("id").agg(F.min(F.struct("line_id", "raw")).alias("first"))
+        if batch_id:
+            written = batch.sparkSession.read.schema(FIRST_SCHEMA).parquet(out)
+            firsts = firsts.join(written.where(F.col("batch_id") < batch_id).select("id"), "id", "left_anti")
+        firsts.select("id", "first.line_id", "first.raw").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def read_firsts(spark: SparkSession, out: str) -> DataFrame:
+    """The lines passed on by :func:`start_dedupe`."""
+    return spark.read.schema(FIRST_SCHEMA).parquet(out).drop("batch_id")
