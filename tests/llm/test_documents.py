@@ -157,7 +157,7 @@ def test_training_order_is_a_permutation(size):
 def test_sequences_are_read_back_from_any_slot(spark):
     rows = [(i, made_up(i, 60)) for i in range(20)]
     pieces = keep(tokens.token_pieces(documents(spark, rows), TOKENIZER, most=32, id_type="<u2"), "pieces")
-    slotted = keep(training_order.assign_slots(pieces, ["doc_id", "piece"], key=3), "slotted")
+    slotted = keep(training_order.assign_slots(pieces, key=3), "slotted")
     folder = new_folder(spark, "shards")
     written = training_order.write_shards(slotted, folder, most=32, per_shard=16).collect()
     expected = {r.slot: r.ids for r in slotted.collect()}

@@ -105,5 +105,5 @@ def training_sequences(spark: SparkSession, tables: str) -> DataFrame:
     pieces = keep(
         tokens.token_pieces(table(spark, tables, "documents"), tokenizer_path(), most, id_type="<u2"), "sequences"
     )
-    slotted = training_order.assign_slots(pieces, ["doc_id", "piece"])
+    slotted = training_order.assign_slots(pieces)
     return training_order.write_shards(slotted, new_folder(spark, "shards"), most)

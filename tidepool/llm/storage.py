@@ -12,6 +12,8 @@ from tidepool.session import work_dir
 
 # Rows that one numbering group holds on average, whatever the table's size.
 GROUP_ROWS = 50_000
+# A table of at most so many files has its list of files sent to every executor.
+LISTED_FILES = 100_000
 # Rows handed to a Python worker at once.  Texts run to megabytes, so Spark's
 # default of 10,000 rows could fill the memory beside an executor's heap.
 BATCH_ROWS = 1_000
@@ -69,3 +71,18 @@ def number_rows(df: DataFrame, order: list[str], within: list[str], rows: int, n
         .withColumn(name, (F.col("_start") + F.col("_row") - 1).cast("long"))
         .select(*df.columns, name)
     )
+
+
+def number_kept_rows(kept: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... over all rows of a table that ``keep`` returned, without gaps.
+
+    A row's number is its place in its file plus the rows of the files before
+    it, so no row has to move to get one.
+    """
+    placed = kept.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = sizes.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    if len(kept.inputFiles()) <= LISTED_FILES:
+        starts = F.broadcast(starts)
+    return placed.join(starts, "_file").select(*kept.columns, (F.col("_start") + F.col("_row")).alias(name))

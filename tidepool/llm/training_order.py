@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.storage import number_rows, open_path
+from tidepool.llm.storage import number_kept_rows, open_path
 
 ROUNDS = 4
 HEADER = struct.Struct("<H")
@@ -56,11 +56,11 @@ def permute(numbers: np.ndarray, size: int, key: int, backwards: bool = False) -
     return x.astype(np.int64)
 
 
-def assign_slots(sequences: DataFrame, order: list[str], key: int = 0) -> DataFrame:
-    """Add ``slot``, a place of its own for every row, in an order that ``key`` fixes.
+def assign_slots(sequences: DataFrame, key: int = 0) -> DataFrame:
+    """Add ``slot``, a place of its own for every row of a kept table.
 
-    ``sequences`` is read more than once, so pass a kept table.  Repeated rows
-    get a slot each; an empty table gives an empty result.
+    ``key`` and the order of the rows in the table's files fix the slots.
+    Repeated rows get a slot each; an empty table gives an empty result.
     """
     size = sequences.count()
 
@@ -68,7 +68,7 @@ def assign_slots(sequences: DataFrame, order: list[str], key: int = 0) -> DataFr
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), size, key))
 
-    return number_rows(sequences, order, [], size, "_number").withColumn("slot", slot("_number")).drop("_number")
+    return number_kept_rows(sequences, "_number").withColumn("slot", slot("_number")).drop("_number")
 
 
 def write_shards(slotted: DataFrame, folder: str, most: int, per_shard: int = 8_192) -> DataFrame:
