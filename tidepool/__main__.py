@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 
+from tidepool.operators.geojson import AXIS_ORDERS
 from tidepool.plans import jobs
 from tidepool.session import build_session
 from tidepool.sources.archive import read_archive_text, read_keys, read_query_file
@@ -19,7 +20,7 @@ def main(argv: list[str] | None = None) -> None:
         "job",
         choices=[
             "ingest", "count-rules", "select-rules", "select-ids", "extract-geo", "search",
-            "mention-graph", "normalize", "tokens",
+            "mention-graph", "normalize", "tokens", "rebuild", "geojson",
         ],
     )
     parser.add_argument("--archive", required=True)
@@ -27,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True)
     parser.add_argument("--keys", help="tag or id file, one key per line")
     parser.add_argument("--queries", help="query file, one query per line")
+    parser.add_argument("--verbatim", action="store_true", help="compare query words exactly as typed")
+    parser.add_argument("--axis-order", choices=list(AXIS_ORDERS), default="lat_lon", help="how geotags are written")
     parser.add_argument("--partitions", type=int, help="spread lines over this many partitions before parsing")
     parser.add_argument("--min-degree", type=int, default=0)
     parser.add_argument("--master", default=None)
@@ -51,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "extract-geo":
         jobs.extract_geo_job(lines, args.out)
     elif args.job == "search":
-        for line_no, query in jobs.search_job(spark, lines, read_query_file(spark, args.queries), args.out).toLocalIterator():
+        queries = read_query_file(spark, args.queries)
+        for line_no, query in jobs.search_job(spark, lines, queries, args.out, not args.verbatim).toLocalIterator():
             print(f"rejected query line {line_no}: {query!r}")
     elif args.job == "mention-graph":
         jobs.mention_graph_job(lines, args.out, args.min_degree)
@@ -59,6 +63,10 @@ def main(argv: list[str] | None = None) -> None:
         jobs.normalize_statuses_job(lines, args.out)
     elif args.job == "tokens":
         jobs.token_table_job(lines, args.out)
+    elif args.job == "rebuild":
+        jobs.rebuild_archive_job(lines, args.out)
+    elif args.job == "geojson":
+        jobs.geojson_job(lines, args.out, args.axis_order)
 
 
 if __name__ == "__main__":

@@ -174,12 +174,22 @@ def rejected_queries(query_lines: DataFrame) -> DataFrame:
     return query_line_status(query_lines).where(F.col("status") == "rejected").select("line_no", "query")
 
 
-def clause_table(query_lines: DataFrame) -> DataFrame:
-    """Accepted query lines as term clauses: every search term of a line must match."""
+def typed_words(query: Column) -> Column:
+    """The words of a query line exactly as typed, split at white space only."""
+    return F.filter(F.split(query, r"\s+"), lambda w: F.length(w) > 0)
+
+
+def clause_table(query_lines: DataFrame, analyze_queries: bool = True) -> DataFrame:
+    """Accepted query lines as term clauses: every search term of a line must match.
+
+    With ``analyze_queries=False`` the words are compared as typed, so one with
+    a capital letter or a hyphen, or a stop word, matches nothing.
+    """
     accepted = query_line_status(query_lines).where(F.col("status") == "accepted")
+    terms = text.search_terms if analyze_queries else typed_words
     return accepted.select(
         F.col("line_no").cast("bigint").alias("query_id"),
-        F.posexplode(text.search_terms(F.col("query"))).alias("clause_id", "value"),
+        F.posexplode(terms(F.col("query"))).alias("clause_id", "value"),
     ).select(
         "query_id",
         F.lit(0).alias("group_id"),

@@ -128,3 +128,33 @@ def mention_communities(spark: SparkSession, tables: str, steps: int = 5) -> Dat
     """Label-propagation communities after ``steps`` synchronous rounds."""
     vertices, edges = _graph(spark, tables)
     return ops.label_propagation(vertices, edges, steps)
+
+
+def conversation_threads(spark: SparkSession, tables: str) -> DataFrame:
+    """Statuses joined by replies, directly or through others, with their conversation and its size."""
+    answered = F.regexp_extract("inReplyTo.link", r"(?s)^.*?/statuses/(.*)$", 1)
+    statuses = (
+        activities(spark, tables)
+        .select(
+            fields.numeric_id("id").alias("src"),
+            F.when(answered.rlike(r"^[0-9]+\z"), answered.try_cast("bigint")).alias("dst"),
+        )
+        .where(F.col("src").isNotNull())
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    replies = statuses.where(F.col("dst").isNotNull())
+    ends = replies.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    threads = ops.connected_components(ends, replies)
+    sizes = threads.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    present = statuses.select(F.col("src").alias("id"), F.lit(True).alias("present")).distinct()
+    return (
+        threads.join(sizes, "component")
+        .join(present, "id", "left")
+        .select(
+            F.col("id").alias("status_id"),
+            F.col("component").alias("conversation"),
+            "size",
+            F.coalesce("present", F.lit(False)).alias("in_archive"),
+        )
+    )

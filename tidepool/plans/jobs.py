@@ -14,7 +14,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import graph, ingest, rules, search, status, tokens
+from tidepool.functions import fields
+from tidepool.operators import geojson, graph, ingest, rules, search, status, tokens
 from tidepool.sources.sinks import write_gexf, write_lines, write_table
 
 log = logging.getLogger(__name__)
@@ -110,14 +111,42 @@ def report_rejected_queries(query_lines: DataFrame, out: str) -> DataFrame:
     return rejected
 
 
-def search_job(spark: SparkSession, lines: DataFrame, query_lines: DataFrame, out: str) -> DataFrame:
+def search_job(
+    spark: SparkSession, lines: DataFrame, query_lines: DataFrame, out: str, analyze_queries: bool = True
+) -> DataFrame:
     """Report refused query lines, then write the posts matching any other; returns the refused lines."""
     rejected = report_rejected_queries(query_lines, out)
     posts = search.posts(ingest.parse_activities(lines))
-    write_selection(search.select_matching(spark, posts, search.clause_table(query_lines)), out)
+    write_selection(search.select_matching(spark, posts, search.clause_table(query_lines, analyze_queries)), out)
     return rejected
 
 
+def rebuild_archive_job(lines: DataFrame, out: str) -> None:
+    """Write the last delivered line of every activity as gzipped text, in a folder per UTC hour of posting.
+
+    The table ``<out>-rows`` holds the same lines as ``hour, raw, copies``.
+    Lines without a readable time go to a folder of their own.
+    """
+    posted = fields.utc_instant("postedTime")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(posted) / 3600) * 3600).alias("hour")
+    last = ingest.parse_activities(lines).groupBy("id").agg(
+        F.max(F.struct("line_id", "raw", hour)).alias("last"), F.count(F.lit(1)).alias("copies")
+    )
+    write_table(last.select("last.hour", "last.raw", "copies"), f"{out}-rows")
+    kept = lines.sparkSession.read.parquet(f"{out}-rows")
+    folder = F.date_format(F.to_utc_timestamp("hour", F.current_timezone()), "yyyy-MM-dd-HH")
+    # Few hours per task, and a busy hour over several tasks.
+    dealt = kept.repartitionByRange("hour", F.xxhash64("raw")).select("raw", folder.alias("posted_hour"))
+    dealt.write.mode("overwrite").partitionBy("posted_hour").option("compression", "gzip").text(out)
+
+
+def geojson_job(lines: DataFrame, out: str, axis_order: str = "lat_lon") -> None:
+    """Write geotagged activities as GeoJSON features, one a line, and as the table ``<out>-rows``."""
+    write_table(geojson.geotagged_positions(ingest.parse_activities(lines), axis_order), f"{out}-rows")
+    rows = lines.sparkSession.read.parquet(f"{out}-rows")
+    rows.select(geojson.feature().alias("feature")).write.mode("overwrite").text(out)
+
+
 def mention_graph_job(lines: DataFrame, out: str, min_degree: int = 0, gexf_partitions: int | None = None) -> None:
     """Write the kept vertex table, the kept edge table and a GEXF document.
 

@@ -64,6 +64,29 @@ def search_posts(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{out}-rows")
 
 
+def search_posts_verbatim(spark: SparkSession, tables: str) -> DataFrame:
+    """As ``search_posts``, with the words of the query file compared exactly as typed."""
+    out = new_output(spark, "verbatim-search")
+    jobs.search_job(spark, archive_lines(spark, tables), query_lines(spark, tables), out, analyze_queries=False)
+    return spark.read.parquet(f"{out}-rows")
+
+
+def rebuild_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Write one line per activity, filed by hour of posting; returns kept and dropped lines per hour."""
+    out = new_output(spark, "rebuilt-archive")
+    jobs.rebuild_archive_job(archive_lines(spark, tables), out)
+    return spark.read.parquet(f"{out}-rows").groupBy("hour").agg(
+        F.count(F.lit(1)).alias("activities"), F.sum(F.col("copies") - 1).alias("dropped")
+    )
+
+
+def export_geojson(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the geotagged activities as GeoJSON features; returns their positions."""
+    out = new_output(spark, "geojson")
+    jobs.geojson_job(archive_lines(spark, tables), out)
+    return spark.read.parquet(f"{out}-rows")
+
+
 def query_clauses(spark: SparkSession, tables: str) -> DataFrame:
     """The query file as search clauses; refused lines are reported with their numbers."""
     lines = query_lines(spark, tables)

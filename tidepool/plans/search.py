@@ -164,3 +164,29 @@ def search_hits_by_rule(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("posts"))
     )
+
+
+def rule_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    """Terms more frequent under a rule tag than overall, scored by how far they set its posts apart."""
+    # A null tag stands for all posts and a null term for a whole post, so one
+    # count gives the pairs, both margins and the total.
+    everything = F.array(F.lit(None).cast("string"))
+    tags = F.array_distinct(F.filter(rule_tags("gnip"), lambda t: t.isNotNull()))
+    pairs = (
+        _posts(spark, tables)
+        .select(F.concat(everything, tags).alias("tags"), F.concat(everything, F.array_distinct("terms")).alias("terms"))
+        .select(F.explode("tags").alias("tag"), "terms")
+        .select("tag", F.explode("terms").alias("term"))
+    )
+    counts = pairs.groupBy("tag", "term").agg(F.count(F.lit(1)).alias("posts")).checkpoint(eager=True)
+    whole = counts.where(F.col("tag").isNull() & F.col("term").isNull()).first()
+    exact = lambda n: n.cast("decimal(19,0)")
+    total = exact(F.lit(whole["posts"] if whole else 0))
+    both = exact(F.col("posts")) * total
+    expected = exact(F.col("_tagged")) * exact(F.col("_using"))
+    return (
+        counts.join(counts.where(F.col("term").isNull()).select("tag", F.col("posts").alias("_tagged")), "tag")
+        .join(counts.where(F.col("tag").isNull()).select("term", F.col("posts").alias("_using")), "term")
+        .where(both > expected)
+        .select("tag", "term", "posts", (F.col("posts") * F.log(both.cast("double") / expected.cast("double"))).alias("score"))
+    )
