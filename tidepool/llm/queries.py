@@ -65,7 +65,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     learned = documents.where(remainder(5) != 0)
     labels = table(spark, tables, "labels").where((remainder(5) != 0) & F.col("toxic").isNotNull())
     prior = labels.agg(F.avg("toxic").alias("share")).first()["share"] or 0.0
-    toxic = learned.join(labels.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    toxic = toxicity.examples(learned, labels.where("toxic = 1"))
     scored = toxicity.score(documents, toxicity.train(toxic, learned, prior))
     return scored.select("doc_id", F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
 

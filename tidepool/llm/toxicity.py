@@ -16,8 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.storage import keep
 from tidepool.llm.words import hash_words, slices
 
+# Toxic examples that a model learns from at most.
+MOST = 8_000
+
 
 @dataclass
 class ToxicityModel:
@@ -42,71 +46,105 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def word_sets(texts: DataFrame) -> list[np.ndarray]:
-    """The distinct word hashes of each text, collected: only for samples of bounded size."""
+def sample(rows: DataFrame, most: int) -> DataFrame:
+    """All rows if there are at most ``most``, else about so many, picked at random."""
+    share = most / max(1, rows.count())
+    return rows if share >= 1 else rows.where(F.rand(0) < share)
+
+
+def examples(documents: DataFrame, toxic_ids: DataFrame, most: int = MOST) -> DataFrame:
+    """The documents with an id in ``toxic_ids``, of which about ``most`` are used."""
+    # About ``most`` ids at the most are sent to every task, so no document has to move.
+    return documents.join(F.broadcast(sample(toxic_ids.select("doc_id").distinct(), most)), "doc_id", "left_semi")
+
+
+def word_sets(texts: DataFrame) -> DataFrame:
+    """The hashes of the distinct words of each text, as ``words``."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = hash_words(batch["text"].to_pylist())
             sets = np.split(found.hashes, np.cumsum(found.counts)[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array([np.unique(s).tobytes() for s in sets])], names=["words"])
+            words = pa.array([np.unique(s).view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([words], names=["words"])
+
+    return texts.select("text").mapInArrow(hashed, "words array<long>")
+
+
+def telling_words(sets: DataFrame, positives: int, unlabelled: int, least_excess: float = 4.5) -> np.ndarray:
+    """Sorted hashes of the words that tell toxic texts (``toxic``) from the others.
+
+    Toxic texts use such a word more often than unlabelled ones by at least
+    ``least_excess`` standard errors, and three of them use it.
+    """
+    uses = sets.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_others")
+    )
+    usual = (F.col("in_others") + 1) / (unlabelled + 2)
+    excess = (F.col("in_toxic") / positives - usual) / F.sqrt(usual * (1 - usual) / positives)
+    rows = uses.where((F.col("in_toxic") >= 3) & (excess >= least_excess)).select("word").collect()
+    return np.sort(np.array([row["word"] for row in rows], dtype=np.int64).view(np.uint64))
+
+
+def uses_of(words: np.ndarray, sets: DataFrame) -> list[np.ndarray]:
+    """Which of ``words`` each text has, as positions, toxic texts first."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["words"].to_pylist()
+            at = [np.flatnonzero(np.isin(words, np.array(t, dtype=np.int64).view(np.uint64))) for t in texts]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([a.astype("<i4").tobytes() for a in at])], names=["toxic", "at"])
 
-    rows = texts.select("text").mapInArrow(hashed, "words binary").collect()
-    return [np.frombuffer(words, np.uint64) for words in sorted(row["words"] for row in rows)]
+    rows = sets.select("toxic", "words").mapInArrow(found, "toxic boolean, at binary").collect()
+    return [np.frombuffer(row["at"], "<i4") for row in sorted(rows, key=lambda row: (not row["toxic"], row["at"]))]
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-        least_excess: float = 4.5, steps: int = 200, rate: float = 0.1, penalty: float = 1e-3) -> ToxicityModel:
-    """Minimise the non-negative positive-unlabelled risk of a logistic model on word presence.
+def fit(texts: list[np.ndarray], positives: int, count: int, prior: float,
+        steps: int = 200, rate: float = 0.1, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weights and bias that minimise the non-negative positive-unlabelled risk.
 
-    Only words enter that toxic texts use more often than unlabelled ones by at
-    least ``least_excess`` standard errors, and that three toxic texts use.
+    ``texts`` holds which of ``count`` words each text has; the first
+    ``positives`` of them are toxic, the others unlabelled.
     """
-    texts = positive + unlabelled
-    words, inverse = np.unique(np.concatenate(texts), return_inverse=True)
-    toxic = np.repeat(np.arange(len(texts)) < len(positive), [len(t) for t in texts])
-    in_toxic = np.bincount(inverse[toxic], minlength=len(words))
-    usual = (np.bincount(inverse[~toxic], minlength=len(words)) + 1) / (len(unlabelled) + 2)
-    excess = (in_toxic / len(positive) - usual) / np.sqrt(usual * (1 - usual) / len(positive))
-    telling = (in_toxic >= 3) & (excess >= least_excess)
-    use = telling[inverse]
-    word = (np.cumsum(telling) - 1)[inverse[use]]
-    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])[use]
-    count = int(telling.sum())
-
-    is_positive = np.arange(len(texts)) < len(positive)
+    word = np.concatenate(texts)
+    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    is_positive = np.arange(len(texts)) < positives
+    unlabelled = max(1, len(texts) - positives)
     weights, bias = np.zeros(count), float(np.log(prior / (1 - prior)))
     first, second = np.zeros(count + 1), np.zeros(count + 1)
     for step in range(1, steps + 1):
         chance = sigmoid(np.bincount(text, weights[word], minlength=len(texts)) + bias)
         as_negative = -np.log1p(-np.minimum(chance, 1 - 1e-12))
-        of_positives = prior * as_negative[is_positive].mean()
-        negative_risk = as_negative[~is_positive].mean() - of_positives
+        negative_risk = as_negative[~is_positive].sum() / unlabelled - prior * as_negative[is_positive].mean()
         # Gradients of the mean losses with respect to each text's sum.
-        negative = np.where(is_positive, -prior * chance / len(positive), chance / max(1, len(unlabelled)))
+        negative = np.where(is_positive, -prior * chance / positives, chance / unlabelled)
         if negative_risk >= 0:
-            slope = negative + np.where(is_positive, prior * (chance - 1) / len(positive), 0)
+            slope = negative + np.where(is_positive, prior * (chance - 1) / positives, 0)
         else:
             slope = -negative
         gradient = np.append(np.bincount(word, slope[text], minlength=count) + penalty * weights * prior, slope.sum())
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         move = rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return ToxicityModel(words[telling], weights, float(bias))
+    return weights, float(bias)
 
 
-def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, most: int = 8_000) -> ToxicityModel | None:
+def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, most: int = MOST) -> ToxicityModel | None:
     """Learn from the ``text`` of toxic examples and of unlabelled documents.
 
-    Uses at most ``most`` toxic texts and twice as many unlabelled ones, picked
-    by a hash of the text; nulls are left out.  Without toxic examples there is
-    no model.
+    Uses about ``most`` toxic texts and twice as many unlabelled ones, or all
+    if there are fewer; nulls are left out.  Without toxic examples there is no
+    model.
     """
-    pick = lambda rows, n: rows.select("text").dropna().orderBy(F.xxhash64("text"), "text").limit(n)
-    positive = word_sets(pick(toxic, most))
-    if not positive:
+    positive = word_sets(sample(toxic, most).select("text").dropna()).withColumn("toxic", F.lit(True))
+    others = word_sets(sample(unlabelled, 2 * most).select("text").dropna()).withColumn("toxic", F.lit(False))
+    sets = keep(positive.union(others), "word-sets")
+    sizes = {row["toxic"]: row["count"] for row in sets.groupBy("toxic").count().collect()}
+    if True not in sizes:
         return None
-    return fit(positive, word_sets(pick(unlabelled, 2 * most)), min(max(prior, 1e-4), 0.5))
+    words = telling_words(sets, sizes[True], sizes.get(False, 0))
+    weights, bias = fit(uses_of(words, sets), sizes[True], len(words), min(max(prior, 1e-4), 0.5))
+    return ToxicityModel(words, weights, bias)
 
 
 def score(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
