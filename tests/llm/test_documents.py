@@ -81,6 +81,19 @@ def test_language_model_base_scores(spark):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+@pytest.mark.parametrize("frequent_share", [class_ngrams.FREQUENT_SHARE, class_ngrams.CLUSTERED_SHARE])
+def test_words_too_rare_to_cluster_are_classed_by_their_neighbours(spark, monkeypatch, frequent_share):
+    monkeypatch.setattr(class_ngrams, "FREQUENT_SHARE", frequent_share)
+    # Each of 6,000 words is used three times, in the place of one of two frequent words; all end in the same letter.
+    uses = [f"{'ab'[i % 2]}1 w{i}x {'ab'[i % 2]}2" for i in range(6000)] * 3 + ["a1 often a2", "b1 usual b2"] * 1000
+    random.Random(1).shuffle(uses)
+    rows = [(i, " ".join(uses[i::600]), True) for i in range(600)]
+    rows += [(1000 + i, f"a1 w{i}x a2", False) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, learned boolean")
+    gain = {r.doc_id - 1000: r.score - r.base_score for r in class_ngrams.score(table).collect() if not r.learned}
+    assert min(gain[i] for i in range(0, 40, 2)) > max(gain[i] for i in range(1, 40, 2)) + 1
+
+
 def test_private_data_in_usual_and_unusual_forms(spark):
     text = "é write a.b@c-d.org or 10.0.0.256 10.0.0.1, 4111 1111 1111 1111 4111 1111 1111 1112 +1 (555) 010-9999."
     found = private_data.find(documents(spark, [*ODD, (1, text)]), None).where("doc_id = 1").first()

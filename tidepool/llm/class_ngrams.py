@@ -1,14 +1,16 @@
 """A class-based bigram language model over whole collections.
 
 Frequent words are sorted into classes by exchange: each word moves to the
-class under which the sequence of classes becomes likeliest.  Words too rare
-for that share a class with the words that end in the same byte.  A word's
-probability is that of its class after the previous word's class, times its
-share of the class; counts cover all training documents.
+class under which the sequence of classes becomes likeliest.  Every other word
+of the training documents then joins the class that its own neighbours, over
+all these documents, make likeliest.  The number of classes grows with the
+vocabulary.  A word's probability is that of its class after the previous
+word's class, times its share of the class; counts cover all training documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,15 +22,16 @@ from pyspark.sql import functions as F
 from tidepool.llm.storage import keep
 from tidepool.llm.words import hash_words, slices
 
-CLASSES = 48
+#: Classes that words start in by their last byte, where words unseen in training stay.
 ENDINGS = 64
-ALL = CLASSES + ENDINGS + 1
-#: The class of a document's start and end.
-EDGE = ALL - 1
 # Least shares of all tokens.  There are at most 2**14 and 2**18 such words.
 CLUSTERED_SHARE = 2.0**-14
 FREQUENT_SHARE = 2.0**-18
 WORDS_AT_ONCE = 2_000_000
+# Uses of words that are classed together on average, whatever the collection's size.
+GROUP_USES = 250_000
+#: A use of a word: its hash, and the classes before and after it.
+USE = np.dtype([("word", "<i8"), ("before", "<u2"), ("after", "<u2")])
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -66,12 +69,25 @@ class Vocabulary:
     documents: int
     words: np.ndarray
     counts: np.ndarray
-    #: A word's number among the clustered ones, or their number plus its ending.
+    #: A word's number among the frequent ones, the clustered ones first.
     codes: np.ndarray
     clustered: int
-    #: Uses and distinct words of the words that aren't clustered, by ending.
-    ending_uses: np.ndarray
-    ending_types: np.ndarray
+    #: What each code counts as while clustering: its number, or that of the clustered words plus its ending.
+    groups: np.ndarray
+
+    @property
+    def learned(self) -> int:
+        """The number of classes without those of the endings and the edge."""
+        return 2 * math.ceil(self.types ** (1 / 3))
+
+    @property
+    def classes(self) -> int:
+        return self.learned + ENDINGS + 1
+
+    @property
+    def edge(self) -> int:
+        """The class of a document's start and end."""
+        return self.classes - 1
 
 
 def read_vocabulary(counted: DataFrame, documents: int) -> Vocabulary:
@@ -82,19 +98,18 @@ def read_vocabulary(counted: DataFrame, documents: int) -> Vocabulary:
     words = frequent["word"].to_numpy(np.int64)
     counts, endings = frequent["n"].to_numpy(np.int64), frequent["ending"].to_numpy(np.int64)
     many = counts >= CLUSTERED_SHARE * tokens
-    codes = np.where(many, np.cumsum(many) - 1, many.sum() + endings)
-    uses, kinds = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    rare = counted.where(F.col("n") < CLUSTERED_SHARE * tokens)
-    for row in rare.groupBy("ending").agg(F.sum("n").alias("uses"), F.count(F.lit(1)).alias("types")).collect():
-        uses[row["ending"]], kinds[row["ending"]] = row["uses"], row["types"]
-    return Vocabulary(tokens, types, documents, words, counts, codes, int(many.sum()), uses, kinds)
+    clustered = int(many.sum())
+    codes = np.where(many, np.cumsum(many) - 1, clustered + np.cumsum(~many) - 1)
+    groups = np.concatenate([np.arange(clustered), clustered + endings[~many], clustered + np.arange(ENDINGS + 1)])
+    return Vocabulary(tokens, types, documents, words, counts, codes, clustered, groups)
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document as word codes, with what frequent words add to its base score.
 
-    Adds ``codes`` (16-bit numbers), ``rare`` (hashes of words that aren't
-    frequent), ``n_tokens``, ``known`` and ``base`` to the other columns.
+    Adds ``codes`` (32-bit numbers; a word that isn't frequent has one for its
+    ending), ``rare`` (hashes of the words that aren't frequent), ``n_tokens``,
+    ``known`` and ``base`` to the other columns.
     """
     names = [c for c in documents.columns if c != "text"]
 
@@ -105,7 +120,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             hashes = found.hashes.view(np.int64)
             at = np.searchsorted(vocabulary.words, hashes).clip(max=max(0, len(vocabulary.words) - 1))
             known = vocabulary.words[at] == hashes if len(vocabulary.words) else np.zeros(len(at), dtype=bool)
-            codes = (found.last_bytes % ENDINGS).astype("<u2") + np.uint16(vocabulary.clustered)
+            codes = (found.last_bytes % ENDINGS).astype("<u4") + np.uint32(len(vocabulary.words))
             codes[known] = vocabulary.codes[at[known]]
             text = np.repeat(np.arange(batch.num_rows), found.counts)
             ends = np.cumsum(found.counts)[:-1]
@@ -125,53 +140,65 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return documents.mapInArrow(code, f"{schema}, {added}")
 
 
-def class_sequences(batch: pa.RecordBatch, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of all texts in a row, edges between them, and their classes."""
-    edge = np.array([len(classes) - 1], dtype="<u2").tobytes()
-    joined = np.frombuffer(edge + b"".join(c + edge for c in batch["codes"].to_pylist()), "<u2")
-    return joined, classes[joined]
+def joined(batch: pa.RecordBatch, column: str, edge: int, kind: str) -> np.ndarray:
+    """The numbers of all texts in a row, with edges between them."""
+    mark = np.array([edge], dtype=kind).tobytes()
+    return np.frombuffer(mark + b"".join(c + mark for c in batch[column].to_pylist()), kind)
+
+
+def totals(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up counts (``cell``, ``n``) into an array of ``shape``."""
+    found, total = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas(), np.zeros(np.prod(shape))
+    total[found["cell"].to_numpy(np.int64)] = found["n"]
+    return total.reshape(shape)
 
 
-def neighbour_counts(encoded: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """How often each code stands before and after each class: ``[2, codes, classes]``."""
-    shape = (2, len(classes), ALL)
+def used_cells(cells: np.ndarray) -> pa.RecordBatch:
+    used = np.flatnonzero(cells)
+    return pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], names=["cell", "n"])
+
+
+def neighbour_counts(encoded: DataFrame, vocabulary: Vocabulary, classes: np.ndarray) -> np.ndarray:
+    """How often each group of codes stands before and after each class: ``[2, groups, classes]``."""
+    count_of, groups = vocabulary.classes, vocabulary.groups
+    shape = (2, len(classes), count_of)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(shape, dtype=np.int64).ravel()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                codes, found = class_sequences(batch.slice(start, 500), classes)
-                after = codes[:-1].astype(np.int64) * ALL + found[1:]
-                before = (codes[1:].astype(np.int64) + len(classes)) * ALL + found[:-1]
+                own = groups[joined(batch.slice(start, 500), "codes", len(groups) - 1, "<u4")]
+                found = classes[own]
+                after = own[:-1] * count_of + found[1:]
+                before = (own[1:] + len(classes)) * count_of + found[:-1]
                 cells += np.bincount(np.concatenate([after, before]), minlength=len(cells))
-        used = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], names=["cell", "n"])
+        yield used_cells(cells)
 
-    # The number of cells depends on the fixed shares above, not on the collection.
-    totals = encoded.select("codes").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    found, cells = totals.toPandas(), np.zeros(np.prod(shape))
-    cells[found["cell"].to_numpy(np.int64)] = found["n"]
-    return cells.reshape(shape)
+    return totals(encoded.select("codes").mapInArrow(count, "cell long, n long"), shape)
 
 
 def x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange(classes: np.ndarray, clustered: int, counts: np.ndarray) -> np.ndarray:
+def exchange(classes: np.ndarray, vocabulary: Vocabulary, counts: np.ndarray) -> np.ndarray:
     """Move each clustered word, the most frequent first, to the class that raises the likelihood most."""
     classes = classes.copy()
     after, before = counts
-    table = np.zeros((ALL, ALL))
+    learned = vocabulary.learned
+    table = np.zeros((vocabulary.classes, vocabulary.classes))
     np.add.at(table, classes, after)
-    for word in np.argsort(-after[:clustered].sum(axis=1), kind="stable"):
+    for word in np.argsort(-after[: vocabulary.clustered].sum(axis=1), kind="stable"):
         own, right, left = classes[word], after[word], before[word]
         table[own] -= right
         table[:, own] -= left
-        rows, columns = np.maximum(table[:CLASSES], 0), np.maximum(table[:, :CLASSES].T, 0)
-        sizes = rows.sum(axis=1)
-        gain = (x_log_x(rows + right) - x_log_x(rows) + x_log_x(columns + left) - x_log_x(columns)).sum(axis=1)
-        gain -= 2 * (x_log_x(sizes + right.sum()) - x_log_x(sizes))
+        sizes = np.maximum(table[:learned], 0).sum(axis=1)
+        gain = -2 * (x_log_x(sizes + right.sum()) - x_log_x(sizes))
+        # Only the classes that the word has as neighbours change the sums.
+        for cells, more in ((table[:learned], right), (table[:, :learned].T, left)):
+            used = np.flatnonzero(more)
+            some = np.maximum(cells[:, used], 0)
+            gain += (x_log_x(some + more[used]) - x_log_x(some)).sum(axis=1)
         best = int(gain.argmax())
         classes[word] = best
         table[best] += right
@@ -179,32 +206,88 @@ def exchange(classes: np.ndarray, clustered: int, counts: np.ndarray) -> np.ndar
     return classes
 
 
-def learn_classes(encoded: DataFrame, vocabulary: Vocabulary, passes: int = 4) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each code, and the counts of class pairs.
+def cluster(encoded: DataFrame, vocabulary: Vocabulary, passes: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each group of codes, and the counts of class pairs.
 
     Every pass counts neighbours over all training documents in parallel and
     then exchanges words on the sums.
     """
-    words = vocabulary.clustered
-    classes = np.concatenate([np.arange(words) % CLASSES, CLASSES + np.arange(ENDINGS), [EDGE]])
+    learned = vocabulary.learned
+    classes = np.concatenate([np.arange(vocabulary.clustered) % learned, learned + np.arange(ENDINGS + 1)])
     for _ in range(passes):
-        classes = exchange(classes, words, neighbour_counts(encoded, classes))
-    table = np.zeros((ALL, ALL))
-    np.add.at(table, classes, neighbour_counts(encoded, classes)[0])
+        classes = exchange(classes, vocabulary, neighbour_counts(encoded, vocabulary, classes))
+    table = np.zeros((vocabulary.classes, vocabulary.classes))
+    np.add.at(table, classes, neighbour_counts(encoded, vocabulary, classes)[0])
     return classes, table
 
 
-def class_gains(vocabulary: Vocabulary, classes: np.ndarray, table: np.ndarray, weight: float = 50.0) -> np.ndarray:
-    """How much likelier, in log10, a class is after another class than on its own."""
-    own = np.zeros(ALL)
-    many = vocabulary.codes < vocabulary.clustered
-    np.add.at(own, classes[vocabulary.codes[many]], vocabulary.counts[many] + 1)
-    own[CLASSES:EDGE] += vocabulary.ending_uses + vocabulary.ending_types
-    own[EDGE] += vocabulary.documents + 1
+def class_gains(table: np.ndarray, own: np.ndarray, weight: float = 50.0) -> np.ndarray:
+    """How much likelier, in log10, a class is after another class than on its own (``own``: uses of each)."""
     share = (own + 1) / (own + 1).sum()
     return np.log10((table + weight * share) / (table.sum(axis=1, keepdims=True) + weight) / share)
 
 
+def class_words(encoded: DataFrame, vocabulary: Vocabulary, classes: np.ndarray, gains: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and ``class`` of every training word that isn't clustered.
+
+    A word's uses all meet in one group, with the classes before and after
+    them, and the word gets the class that makes these likeliest.
+    """
+    groups, first, size = vocabulary.groups, vocabulary.clustered, vocabulary.classes
+    by_code = np.zeros(len(vocabulary.words), dtype=np.int64)
+    by_code[vocabulary.codes] = vocabulary.words
+    parts = max(1, -(-vocabulary.tokens // GROUP_USES))
+    # A word can join every class but the edge.
+    both = np.concatenate([gains.T, gains]).astype(np.float32)[:, :-1]
+
+    def dealt(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        uses = np.concatenate(waiting)
+        part = uses["word"].view(np.uint64) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        own, starts = np.unique(part[order], return_index=True)
+        packed = [u.tobytes() for u in np.split(uses[order], starts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(own.astype(np.int64)), pa.array(packed)], names=["part", "uses"])
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                codes = joined(batch, "codes", len(groups) - 1, "<u4")
+                found = classes[groups[codes]]
+                at = np.flatnonzero((codes >= first) & (codes < len(groups) - 1))
+                uses = np.zeros(len(at), dtype=USE)
+                rare = codes[at] >= len(by_code)
+                uses["word"][~rare] = by_code[codes[at[~rare]]]
+                uses["word"][rare] = np.frombuffer(b"".join(batch["rare"].to_pylist()), np.int64)
+                uses["before"], uses["after"] = found[at - 1], found[at + 1]
+                waiting.append(uses)
+                held += len(uses)
+                if held >= WORDS_AT_ONCE:
+                    yield dealt(waiting)
+                    waiting, held = [], 0
+        if held:
+            yield dealt(waiting)
+
+    def choose(group: pa.Table) -> pa.Table:
+        uses = np.concatenate([np.frombuffer(u, USE) for u in group["uses"].to_pylist()])
+        uses = uses[np.argsort(uses["word"], kind="stable")]
+        words, starts, counts = np.unique(uses["word"], return_index=True, return_counts=True)
+        chosen = np.zeros(len(words), dtype=np.int32)
+        number = np.repeat(np.arange(len(words)), counts)
+        for start in range(0, len(words), 500):
+            end = min(start + 500, len(words))
+            some = slice(starts[start], starts[end] if end < len(words) else None)
+            row = (number[some] - start) * (2 * size)
+            cells = np.concatenate([row + uses["after"][some], row + size + uses["before"][some]])
+            seen = np.bincount(cells, minlength=(end - start) * 2 * size).reshape(end - start, 2 * size)
+            chosen[start:end] = (seen.astype(np.float32) @ both).argmax(axis=1)
+        return pa.table({"word": words, "n": counts, "class": chosen})
+
+    uses = encoded.select("codes", "rare").mapInArrow(neighbours, "part long, uses binary")
+    return uses.groupBy("part").applyInArrow(choose, "word long, n long, class int")
+
+
 def score(documents: DataFrame, learned: str = "learned") -> DataFrame:
     """Score every document with a model of those whose ``learned`` column is true.
 
@@ -216,47 +299,103 @@ def score(documents: DataFrame, learned: str = "learned") -> DataFrame:
     """
     texts = documents.select("doc_id", F.coalesce(learned, F.lit(False)).alias("learned"), "text")
     training = texts.where("learned")
-    counted = keep(count_words(training), "word-counts")
-    vocabulary = read_vocabulary(counted, training.count())
+    vocabulary = read_vocabulary(keep(count_words(training), "word-counts"), training.count())
     encoded = keep(encode(texts, vocabulary).withColumn("row", F.monotonically_increasing_id()), "encoded")
-    classes, table = learn_classes(encoded.where("learned"), vocabulary)
-    gains = class_gains(vocabulary, classes, table)
+    clustered, table = cluster(encoded.where("learned"), vocabulary)
+    gains = class_gains(table, table.sum(axis=0))
+    classed = keep(class_words(encoded.where("learned"), vocabulary, clustered, gains), "word-classes")
+
+    sequences = keep(class_sequences(encoded, vocabulary, clustered, classed), "class-sequences")
+    size = vocabulary.classes
+    table = pair_counts(sequences.where("learned"), size)
+    # One is added to each word's count, so a class counts for its uses and its words.
+    own = table.sum(axis=0) + np.bincount(clustered[: vocabulary.clustered], minlength=size)
+    for row in classed.groupBy("class").count().collect():
+        own[row["class"]] += row["count"]
+    gains = class_gains(table, own)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for codes in batch["codes"].to_pylist():
-                own = np.concatenate([[EDGE], classes[np.frombuffer(codes, "<u2")], [EDGE]])
+            for classes in batch["classes"].to_pylist():
+                own = np.concatenate([[size - 1], np.frombuffer(classes, "<u2"), [size - 1]])
                 found.append(float(gains[own[:-1], own[1:]].sum()))
             columns = [*(batch[c] for c in scored), pa.array(found, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=[*scored, "gain"])
 
+    scored = ["doc_id", "learned", "n_tokens", "known", "base"]
+    rated = sequences.select(*scored, "classes").mapInArrow(
+        rate, "doc_id long, learned boolean, n_tokens long, known long, base double, gain double"
+    )
+    total = float(np.log10(vocabulary.tokens + vocabulary.types + 1))
+    base = F.col("base") + float(np.log10(vocabulary.documents + 1)) - F.col("n_tokens") * total
+    return rated.select(
+        "doc_id",
+        "learned",
+        "n_tokens",
+        (F.col("known") + int(vocabulary.documents > 0)).alias("n_known"),
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"),
+        (base + F.col("gain")).alias("score"),
+    )
+
+
+def class_sequences(encoded: DataFrame, vocabulary: Vocabulary, clustered: np.ndarray, classed: DataFrame) -> DataFrame:
+    """Each document as the classes of its words (``classes``, 16-bit numbers), with its base score complete."""
+    groups, frequent = vocabulary.groups, len(vocabulary.words)
+    classes = clustered[groups]
+    often = F.col("n") >= FREQUENT_SHARE * vocabulary.tokens
+    found = classed.where(often).select("word", "class").toPandas()
+    classes[vocabulary.codes[np.searchsorted(vocabulary.words, found["word"].to_numpy(np.int64))]] = found["class"]
+    classes = classes.astype("<u2")
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 words = [np.frombuffer(rare, np.int64) for rare in batch["rare"].to_pylist()]
                 rows = np.repeat(batch["row"].to_numpy(), [len(w) for w in words])
-                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(words))], names=["row", "word"])
+                places = np.concatenate([np.arange(len(w)) for w in words])
+                columns = [pa.array(rows), pa.array(places), pa.array(np.concatenate(words))]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "place", "word"])
 
-    scored = ["row", "doc_id", "learned", "n_tokens", "known", "base"]
-    rated = encoded.select(*scored, "codes").mapInArrow(
-        rate, "row long, doc_id long, learned boolean, n_tokens long, known long, base double, gain double"
-    )
-    # Rare words meet their counts in a join; no rare word can be a hot key.
-    rare = encoded.select("row", "rare").mapInArrow(unpack, "row long, word long")
-    less = counted.where(F.col("n") < FREQUENT_SHARE * vocabulary.tokens).select("word", "n")
-    from_rare = rare.join(less, "word").groupBy("row").agg(
-        F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base")
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            filled = []
+            for codes, places in zip(batch["codes"].to_pylist(), batch["places"]):
+                codes = np.frombuffer(codes, "<u4")
+                own = classes[codes]
+                if places.is_valid:
+                    place, kind = np.divmod(places.values.to_numpy(), 1 << 16)
+                    own[np.flatnonzero(codes >= frequent)[place]] = kind
+                filled.append(own.tobytes())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(filled, pa.binary())], names=[*names, "classes"])
+
+    # Rare words meet their classes in a join; no rare word can be a hot key.
+    rare = encoded.select("row", "rare").mapInArrow(unpack, "row long, place long, word long")
+    from_rare = rare.join(classed.where(~often), "word").groupBy("row").agg(
+        F.collect_list(F.col("place") * (1 << 16) + F.col("class")).alias("places"),
+        F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
     )
-    size = float(np.log10(vocabulary.tokens + vocabulary.types + 1))
-    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + float(np.log10(vocabulary.documents + 1))
-    return rated.join(from_rare, "row", "left").select(
-        "doc_id",
-        "learned",
-        "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(vocabulary.documents > 0)).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (base - F.col("n_tokens") * size).alias("base_score"),
-        (base - F.col("n_tokens") * size + F.col("gain")).alias("score"),
+    names = ["doc_id", "learned", "n_tokens", "known", "base"]
+    return (
+        encoded.join(from_rare, "row", "left")
+        .withColumn("known", F.col("known") + F.coalesce(F.array_size("places"), F.lit(0)))
+        .withColumn("base", F.col("base") + F.coalesce("rare_base", F.lit(0.0)))
+        .select(*names, "codes", "places")
+        .mapInArrow(fill, "doc_id long, learned boolean, n_tokens long, known long, base double, classes binary")
     )
+
+
+def pair_counts(sequences: DataFrame, size: int) -> np.ndarray:
+    """How often each class follows each other class."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(size * size, dtype=np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                found = joined(batch.slice(start, 500), "classes", size - 1, "<u2").astype(np.int64)
+                cells += np.bincount(found[:-1] * size + found[1:], minlength=len(cells))
+        yield used_cells(cells)
+
+    return totals(sequences.select("classes").mapInArrow(count, "cell long, n long"), (size, size))
