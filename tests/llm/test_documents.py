@@ -124,6 +124,16 @@ def test_toxic_words_are_learned_from_positives_and_unlabelled_text(spark):
     assert [found[i].predicted for i in (1, 2, 3)] == [1, 0, 0]
 
 
+def test_toxic_words_count_over_all_texts_not_only_the_fitted_ones(spark):
+    clean = [(i, made_up(i, 40, "abcde")) for i in range(1500)]
+    # Made-up words: each of 20 marks 15 of 300 toxic texts, so that few of the 30 fitted ones have it.
+    toxic = [(i, f"{t} vile{i % 20}") for i, t in clean[:300]]
+    model = toxicity.train(documents(spark, toxic), documents(spark, clean[300:] + toxic[:100]), 0.08, most=30)
+    tests = [(i, f"{made_up(5000 + i, 40, 'abcde')} vile{i}") for i in range(20)] + [(100 + i, made_up(6000 + i, 40, "abcde")) for i in range(20)]
+    found = {r.doc_id: r.predicted for r in toxicity.score(documents(spark, tests), model).collect()}
+    assert sum(found[i] for i in range(20)) == 20 and sum(found[100 + i] for i in range(20)) == 0
+
+
 def test_benchmark_passages(spark):
     item = made_up(5, 40)
     items = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")

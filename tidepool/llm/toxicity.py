@@ -19,8 +19,13 @@ from pyspark.sql import functions as F
 from tidepool.llm.storage import keep
 from tidepool.llm.words import hash_words, slices
 
-# Toxic examples that a model learns from at most.
+# Toxic examples that weights are fitted on at most.
 MOST = 8_000
+# So many ids at most are sent to every task; more meet their documents in a shuffle.
+SENT_IDS = 1_000_000
+# Toxic texts that must use a word for it to count, or for its weight to be fitted on them.
+LEAST_TEXTS = 3
+WORDS_AT_ONCE = 2_000_000
 
 
 @dataclass
@@ -52,10 +57,10 @@ def sample(rows: DataFrame, most: int) -> DataFrame:
     return rows if share >= 1 else rows.where(F.rand(0) < share)
 
 
-def examples(documents: DataFrame, toxic_ids: DataFrame, most: int = MOST) -> DataFrame:
-    """The documents with an id in ``toxic_ids``, of which about ``most`` are used."""
-    # About ``most`` ids at the most are sent to every task, so no document has to move.
-    return documents.join(F.broadcast(sample(toxic_ids.select("doc_id").distinct(), most)), "doc_id", "left_semi")
+def examples(documents: DataFrame, toxic_ids: DataFrame) -> DataFrame:
+    """The documents with an id in ``toxic_ids``."""
+    ids = toxic_ids.select("doc_id").distinct()
+    return documents.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
 
 
 def word_sets(texts: DataFrame) -> DataFrame:
@@ -71,19 +76,54 @@ def word_sets(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(hashed, "words array<long>")
 
 
-def telling_words(sets: DataFrame, positives: int, unlabelled: int, least_excess: float = 4.5) -> np.ndarray:
-    """Sorted hashes of the words that tell toxic texts (``toxic``) from the others.
+def text_counts(texts: DataFrame) -> DataFrame:
+    """How many texts use each ``word``, as ``n``, in parts to add up; a null word stands for all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, total = [], 0, 0
+        for batch in slices(batches):
+            found = hash_words(batch["text"].to_pylist())
+            waiting += [np.unique(s) for s in np.split(found.hashes, np.cumsum(found.counts)[:-1])]
+            size += len(found.hashes)
+            total += batch.num_rows
+            if size >= WORDS_AT_ONCE:
+                yield summed(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield summed(waiting)
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([total])], names=["word", "n"])
+
+    return texts.select("text").mapInArrow(count, "word long, n long")
+
+
+def summed(sets: list[np.ndarray]) -> pa.RecordBatch:
+    words, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+
+
+def telling_words(toxic: DataFrame, unlabelled: DataFrame, prior: float, least_excess: float = 4.5) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the words that tell toxic texts from the others, and their log-odds.
 
     Toxic texts use such a word more often than unlabelled ones by at least
-    ``least_excess`` standard errors, and three of them use it.
+    ``least_excess`` standard errors, and three of them use it.  Every text counts.
     """
-    uses = sets.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_others")
+    both = text_counts(toxic).withColumn("toxic", F.lit(True)).union(text_counts(unlabelled).withColumn("toxic", F.lit(False)))
+    uses = both.groupBy("word").agg(
+        F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0)).alias("in_toxic"),
+        F.sum(F.when(F.col("toxic"), 0).otherwise(F.col("n"))).alias("in_others"),
     )
-    usual = (F.col("in_others") + 1) / (unlabelled + 2)
-    excess = (F.col("in_toxic") / positives - usual) / F.sqrt(usual * (1 - usual) / positives)
-    rows = uses.where((F.col("in_toxic") >= 3) & (excess >= least_excess)).select("word").collect()
-    return np.sort(np.array([row["word"] for row in rows], dtype=np.int64).view(np.uint64))
+    uses = keep(uses.where(F.col("word").isNull() | (F.col("in_toxic") >= LEAST_TEXTS)), "word-uses")
+    total = uses.where(F.col("word").isNull()).first()
+    positives, others = (total["in_toxic"], total["in_others"]) if total else (0, 0)
+    share, usual = F.col("in_toxic") / max(1, positives), (F.col("in_others") + 1) / (others + 2)
+    excess = (share - usual) / F.sqrt(usual * (1 - usual) / max(1, positives))
+    # A word's uses beyond those in toxic texts, which the prior gives, are in harmless ones.
+    # Three more are added: so many are still likely where none was seen.
+    harmless = (F.greatest(usual - prior * share, F.lit(0.0)) + 3 / (others + 2)) / (1 - prior)
+    rows = uses.where(F.col("word").isNotNull() & (excess >= least_excess)).select("word", F.log(share / harmless).alias("odds")).collect()
+    words = np.array([row["word"] for row in rows], dtype=np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], np.array([row["odds"] for row in rows], dtype=float)[order]
 
 
 def uses_of(words: np.ndarray, sets: DataFrame) -> list[np.ndarray]:
@@ -99,18 +139,21 @@ def uses_of(words: np.ndarray, sets: DataFrame) -> list[np.ndarray]:
     return [np.frombuffer(row["at"], "<i4") for row in sorted(rows, key=lambda row: (not row["toxic"], row["at"]))]
 
 
-def fit(texts: list[np.ndarray], positives: int, count: int, prior: float,
+def fit(texts: list[np.ndarray], positives: int, odds: np.ndarray, prior: float,
         steps: int = 200, rate: float = 0.1, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative positive-unlabelled risk.
 
-    ``texts`` holds which of ``count`` words each text has; the first
-    ``positives`` of them are toxic, the others unlabelled.
+    ``texts`` holds which words each text has; the first ``positives`` of them
+    are toxic, the others unlabelled.  A word that fewer than three of these
+    toxic texts use keeps its log-odds among all texts (``odds``) as weight.
     """
+    count = len(odds)
     word = np.concatenate(texts)
     text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     is_positive = np.arange(len(texts)) < positives
     unlabelled = max(1, len(texts) - positives)
-    weights, bias = np.zeros(count), float(np.log(prior / (1 - prior)))
+    fitted = np.bincount(word[is_positive[text]], minlength=count) >= LEAST_TEXTS
+    weights, bias = np.where(fitted, 0.0, odds), float(np.log(prior / (1 - prior)))
     first, second = np.zeros(count + 1), np.zeros(count + 1)
     for step in range(1, steps + 1):
         chance = sigmoid(np.bincount(text, weights[word], minlength=len(texts)) + bias)
@@ -122,7 +165,8 @@ def fit(texts: list[np.ndarray], positives: int, count: int, prior: float,
             slope = negative + np.where(is_positive, prior * (chance - 1) / positives, 0)
         else:
             slope = -negative
-        gradient = np.append(np.bincount(word, slope[text], minlength=count) + penalty * weights * prior, slope.sum())
+        by_word = np.bincount(word, slope[text], minlength=count) + penalty * weights * prior
+        gradient = np.append(by_word * fitted, slope.sum())
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         move = rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
@@ -132,9 +176,9 @@ def fit(texts: list[np.ndarray], positives: int, count: int, prior: float,
 def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, most: int = MOST) -> ToxicityModel | None:
     """Learn from the ``text`` of toxic examples and of unlabelled documents.
 
-    Uses about ``most`` toxic texts and twice as many unlabelled ones, or all
-    if there are fewer; nulls are left out.  Without toxic examples there is no
-    model.
+    All texts decide which words count.  The weights are fitted on about
+    ``most`` toxic texts and twice as many unlabelled ones, or all if there are
+    fewer; nulls are left out.  Without toxic examples there is no model.
     """
     positive = word_sets(sample(toxic, most).select("text").dropna()).withColumn("toxic", F.lit(True))
     others = word_sets(sample(unlabelled, 2 * most).select("text").dropna()).withColumn("toxic", F.lit(False))
@@ -142,8 +186,9 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, most: int = MOS
     sizes = {row["toxic"]: row["count"] for row in sets.groupBy("toxic").count().collect()}
     if True not in sizes:
         return None
-    words = telling_words(sets, sizes[True], sizes.get(False, 0))
-    weights, bias = fit(uses_of(words, sets), sizes[True], len(words), min(max(prior, 1e-4), 0.5))
+    prior = min(max(prior, 1e-4), 0.5)
+    words, odds = telling_words(toxic.select("text").dropna(), unlabelled.select("text").dropna(), prior)
+    weights, bias = fit(uses_of(words, sets), sizes[True], odds, prior)
     return ToxicityModel(words, weights, bias)
 
 
