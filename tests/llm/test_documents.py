@@ -116,6 +116,22 @@ def test_languages_of_held_out_texts(spark):
     assert [found[i][0] for i in range(5)] == ["yy"] * 5 and found[8] == found[9] == ("und", 0.0)
 
 
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    learned = []
+    fit, boost = language_id.follow_the_leader, private_data.boost
+    monkeypatch.setattr(language_id, "follow_the_leader", lambda examples, *a: learned.extend(examples) or fit(examples, *a))
+    texts = spark.createDataFrame([(made_up(i, 30), "xx") for i in range(60)] * 30, "text string, lang string")
+    language_id.train(texts, per_language=20)
+    assert len({at.tobytes() + values.tobytes() for at, values in learned}) == len(learned) == 16  # a fifth is kept aside
+    sizes = []
+    monkeypatch.setattr(private_data, "boost", lambda rows, labels: sizes.append(len(rows)) or boost(rows, labels))
+    # Made-up card numbers, valid and not.
+    cards = [(i, f"card {4111111111111111 if i % 2 else 4111111111111112} end {i}") for i in range(40)]
+    private_data.train(documents(spark, cards))
+    private_data.train(documents(spark, cards * 10))
+    assert sizes[0] == sizes[1]
+
+
 def test_toxic_words_are_learned_from_positives_and_unlabelled_text(spark):
     clean = [(i, made_up(i, 40, "abcde")) for i in range(300)]
     toxic = [(i, f"{t} vile nasty") for i, t in clean[:60]]

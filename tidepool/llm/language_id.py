@@ -107,20 +107,20 @@ def train(labelled: DataFrame, per_language: int = 1_000) -> LanguageModel | Non
     """Learn from ``text`` and ``lang``; rows with a null in either are left out.
 
     Gram frequencies cover all rows.  The weights are fitted on at most
-    ``per_language`` rows of each language, picked by a hash of the text, and a
+    ``per_language`` different texts of each language, picked by a hash, and a
     fifth of them sets the temperature.  Without any row there is no model.
     """
     rows = labelled.select("text", "lang").dropna()
     frequencies, total = document_frequencies(rows)
     if not total:
         return None
-    # A threshold on the hash leaves about twice the wanted rows of each language,
-    # so only those move, however many rows a common language has.
-    sizes = F.broadcast(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows")))
-    near = F.pmod("_order", F.lit(1 << 30)) * F.col("_rows") < 2.0 * per_language * (1 << 30)
-    order = Window.partitionBy("lang").orderBy("_order", "text")
+    # A threshold on the hash leaves about twice the wanted texts of each language,
+    # so only those move, however many a common language has.
     hashed = rows.withColumn("_order", F.xxhash64("text"))
-    picked = hashed.join(sizes, "lang").where(near).withColumn("_row", F.row_number().over(order))
+    sizes = F.broadcast(hashed.groupBy("lang").agg(F.approx_count_distinct("_order").alias("_texts")))
+    near = F.pmod("_order", F.lit(1 << 30)) * F.col("_texts") < 2.0 * per_language * (1 << 30)
+    order = Window.partitionBy("lang").orderBy("_order", "text")
+    picked = hashed.join(sizes, "lang").where(near).distinct().withColumn("_row", F.row_number().over(order))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

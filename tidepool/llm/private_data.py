@@ -177,7 +177,7 @@ def boost(rows: np.ndarray, labels: np.ndarray, trees: int = 40, rate: float = 0
 def train(documents: DataFrame, most: int = 20_000) -> BoostedTrees | None:
     """Learn from the spans in usual form of about ``most`` documents, picked by a hash of the text.
 
-    Valid spans are the positive examples, invalid ones the negative.  Without
+    Copies of a text count once.  Valid spans are the positive examples, invalid ones the negative.  Without
     examples of both there is no model.
     """
     share = min(1.0, most / max(1, documents.count()))
@@ -188,7 +188,7 @@ def train(documents: DataFrame, most: int = 20_000) -> BoostedTrees | None:
 
     picked = documents.select("text").where(
         F.col("text").rlike("[0-9@]") & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
-    )
+    ).distinct()
     found = sorted(tuple(e) for row in picked.select(examples("text").alias("e")).collect() for e in row["e"])
     if not found or len({e[-1] for e in found}) < 2:
         return None
