@@ -8,11 +8,15 @@ document, piece, page or vector.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import archives, class_ngrams, decontamination, language_id, near_duplicates, packing, private_data, similar_vectors, tokens, toxicity, training_order
+from tidepool.llm import (
+    archives, class_ngrams, decontamination, language_id, manifest, near_duplicates, packing, private_data, resampling,
+    similar_vectors, tokens, toxicity, training_order,
+)
 from tidepool.llm.storage import bound_batches, keep, new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -107,3 +111,21 @@ def training_sequences(spark: SparkSession, tables: str) -> DataFrame:
     )
     slotted = training_order.assign_slots(pieces)
     return training_order.write_shards(slotted, new_folder(spark, "shards"), most)
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A quarter of the longer documents, drawn in favour of those that read like the benchmark's texts."""
+    drawn = resampling.resample(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def verified_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document checked against a manifest of the table, after the texts of a third of them lost their capitals."""
+    documents = table(spark, tables, "documents")
+    content = lambda text: manifest.digest([F.col(name) for name in ("doc_id", "source", "lang", "n_chars")] + [text])
+    lower_case = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(remainder(3) == 0, lower_case).otherwise(F.col("text"))
+    leaves = documents.select("doc_id", F.col("lang").alias("group"), content(F.col("text")).alias("leaf"), content(changed).alias("received"))
+    return manifest.verify(leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", "verified"
+    )
