@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import (
-    archives, class_ngrams, decontamination, language_id, manifest, near_duplicates, packing, private_data, resampling,
-    similar_vectors, tokens, toxicity, training_order,
+    archives, class_ngrams, decontamination, language_id, licenses, manifest, near_duplicates, packing,
+    private_data, resampling, similar_vectors, tokens, toxicity, training_order,
 )
 from tidepool.llm.storage import bound_batches, keep, new_folder
 
@@ -129,3 +129,21 @@ def verified_documents(spark: SparkSession, tables: str) -> DataFrame:
     return manifest.verify(leaves).select(
         "doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", "verified"
     )
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence phrases and notices of every document: how many, where, of which licences, and how complete."""
+    found = licenses.find_notices(table(spark, tables, "documents"))
+    starts, in_notices = F.col("phrases.start"), F.col("notices.label")
+    labels = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    whole = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0)))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(F.col("phrases.label")).alias("base_labels"),
+        labels(F.concat("phrases.label", in_notices)).alias("labels"),
+        whole.alias("score"),
+    )
