@@ -209,54 +209,6 @@ def test_sampling_is_reproducible(spark, odd, model):
     assert abs(len(a) - n * 0.2) <= 5 * (n * 0.2 * 0.8) ** 0.5
 
 
-def test_join_path_agrees_with_predicates(spark, odd, monkeypatch):
-    from tidepool.operators import search as ops
-    from tidepool.plans.tables import activities, query_lines
-
-    posts = ops.posts(activities(spark, odd))
-    clauses = ops.clause_table(query_lines(spark, odd))
-    small_matches = {tuple(r) for r in ops.match_clauses(spark, posts, clauses).collect()}
-    small_scores = {(r.line_id, r.query_id): r.score for r in ops.relevance(spark, posts, clauses).collect()}
-    small_totals = {r.line_id: r.total_score for r in ops.with_total_score(spark, posts, clauses).collect()}
-    monkeypatch.setattr(ops, "MAX_QUERY_SET_CLAUSES", 0)
-    assert ops.small_query_set(clauses) is None
-    assert {tuple(r) for r in ops.match_clauses(spark, posts, clauses).collect()} == small_matches
-    joined = {(r.line_id, r.query_id): r.score for r in ops.relevance(spark, posts, clauses).collect()}
-    assert joined.keys() == small_scores.keys()
-    assert all(joined[k] == pytest.approx(v, rel=1e-12) for k, v in small_scores.items())
-    totals = {r.line_id: r.total_score for r in ops.with_total_score(spark, posts, clauses).collect()}
-    assert totals.keys() == small_totals.keys()
-    assert all((totals[k] is None and v is None) or totals[k] == pytest.approx(v) for k, v in small_totals.items())
-    assert {r.line_id for r in ops.select_matching(spark, posts, clauses).collect()} == {m[0] for m in small_matches}
-
-
-def test_mixed_clause_kinds_agree(spark, odd, monkeypatch):
-    from tidepool.operators import search as ops
-    from tidepool.plans.tables import activities
-
-    posts = ops.posts(activities(spark, odd))
-    rows = [
-        (1, 0, 0, "must", "term", "storm", None, None, None, 2.0),
-        (1, 0, 1, "must_not", "term", "rt", None, None, None, 1.0),
-        (2, 0, 0, "must", "wildcard", "flo*", None, None, None, 1.0),
-        (2, 1, 0, "must", "phrase", "road closed", None, None, 2, 1.0),
-        (3, 0, 0, "must", "fuzzy", "strom", None, None, 2, 1.0),
-        (3, 0, 1, "must", "term", "wind", None, None, None, None),
-        (4, 0, 0, "must", "range", "a", "b", False, None, 1.0),
-        (5, 0, 0, "must", "regex", "flood(s|ed)?", None, None, None, 1.0),
-        (6, 0, 0, "must_not", "term", "storm", None, None, None, 1.0),
-    ]
-    clauses = spark.createDataFrame(rows, ops.CLAUSE_SCHEMA)
-    small = {tuple(r) for r in ops.match_clauses(spark, posts, clauses).collect()}
-    small_scores = {(r.line_id, r.query_id): r.score for r in ops.relevance(spark, posts, clauses).collect()}
-    monkeypatch.setattr(ops, "MAX_QUERY_SET_CLAUSES", 0)
-    joined = {tuple(r) for r in ops.match_clauses(spark, posts, clauses).collect()}
-    assert joined == small and {q for _, q in small} >= {1, 2, 3, 5} and 6 not in {q for _, q in small}
-    scores = {(r.line_id, r.query_id): r.score for r in ops.relevance(spark, posts, clauses).collect()}
-    assert scores.keys() == small_scores.keys()
-    assert all(scores[k] == pytest.approx(v, rel=1e-12) for k, v in small_scores.items())
-
-
 def test_tag_selection_joins_the_keys(spark, odd, model):
     from tidepool.operators import rules as ops
     from tidepool.plans.tables import activities

@@ -1,16 +1,8 @@
-"""Full-text search over post bodies, as predicates and as a join.
+"""Full-text search over post bodies: analysis, single queries as predicates, and query files.
 
 Single queries are Column predicates over each post's analyzed terms, built
-once on the driver and evaluated inside the JVM.  Query files become a
-clause table that is matched with an inverted-index join: posts' distinct
-terms are semi-joined to the query vocabulary first, so only matching terms
-go on to the (small) clause join and the per-group aggregation.
-
-Clause table columns: ``query_id, group_id, clause_id, occur ('must' or
-'must_not'), kind ('term', 'phrase', 'wildcard', 'regex', 'fuzzy', 'range',
-'all'), value, upper, inclusive, distance, boost``.  A query matches when any
-of its groups does; a group matches when all its must clauses hold and none
-of its must_not clauses; a group without must clauses matches nothing.
+once on the driver and evaluated inside the JVM.  Query files become a clause
+table, which ``query_match`` joins with the posts' terms.
 """
 
 from __future__ import annotations
@@ -26,19 +18,11 @@ from tidepool.functions import text
 # Inverse document frequency of a term in a one-post index: 1 + ln(1 / 2).
 IDF = 1.0 + math.log(0.5)
 
-CLAUSE_SCHEMA = (
-    "query_id bigint, group_id int, clause_id int, occur string, kind string, value string, "
-    "upper string, inclusive boolean, distance int, boost double"
-)
-
 # Query-file lines holding any of these characters, or a word starting with
 # + - ! or equal to AND OR NOT && ||, use operator syntax and are rejected.
 OPERATOR_CHARS = r"[\"*?~^:\[\]{}()/\\]"
 OPERATOR_WORD = r"(^|\s)([+\-!]|(AND|OR|NOT|&&|\|\|)(\s|$))"
 
-# Non-term clauses become one predicate each; more than this is refused.
-MAX_PREDICATE_CLAUSES = 1000
-
 
 def posts(activities: DataFrame) -> DataFrame:
     """Searchable posts (non-empty body) with ``terms`` and ``words`` columns."""
@@ -204,284 +188,8 @@ def clause_table(query_lines: DataFrame, analyze_queries: bool = True) -> DataFr
     )
 
 
-def _predicate(spark: SparkSession, clause) -> Column:
-    kind, value = clause["kind"], clause["value"] or ""
-    terms, words = F.col("terms"), F.col("words")
-    if kind == "phrase":
-        return phrase_match(words, analyze(spark, value, keep_stop_words=True), clause["distance"] or 0)
-    if kind == "wildcard":
-        return any_term_matches_regex(terms, wildcard_regex(value.lower()))
-    if kind == "regex":
-        check_regex(spark, value)
-        return any_term_matches_regex(terms, whole_regex(value))
-    if kind == "fuzzy":
-        edits = 2 if clause["distance"] is None else min(int(clause["distance"]), 2)
-        return fuzzy_match(terms, value.lower(), edits)
-    if kind == "range":
-        inclusive = True if clause["inclusive"] is None else bool(clause["inclusive"])
-        return range_match(terms, value.lower(), (clause["upper"] or "").lower(), inclusive)
-    if kind == "all":
-        return F.lit(value in ("", "content", "*:*"))
-    raise ValueError(f"unknown clause kind {kind!r}")
-
-
-def clause_boost() -> Column:
-    """A clause without a boost weighs as much as one with 1."""
-    return F.coalesce(F.col("boost"), F.lit(1.0))
-
-
-def clause_hits(spark: SparkSession, searchable: DataFrame, clauses: DataFrame) -> DataFrame:
-    """Rows ``line_id, query_id, group_id, clause_id, occur, kind, tf, boost`` for every clause that holds.
-
-    Term clauses are joined through the terms (inverted index); other kinds
-    are evaluated as predicates, one per distinct clause.  The query-side
-    tables grow with the query file, so no broadcast is forced: adaptive
-    execution broadcasts them when their measured size is small.
-    """
-    term_clauses = clauses.where(F.col("kind") == "term").select(
-        "query_id", "group_id", "clause_id", "occur", "kind", F.col("value").alias("term"), clause_boost().alias("boost")
-    )
-    vocabulary = term_clauses.select("term").distinct()
-    post_terms = (
-        searchable.select("line_id", F.explode(F.col("terms")).alias("term"))
-        .join(vocabulary, "term", "left_semi")
-        .groupBy("line_id", "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
-    hits = post_terms.join(term_clauses, "term").select(
-        "line_id", "query_id", "group_id", "clause_id", "occur", "kind", "tf", "boost"
-    )
-
-    others = clauses.where(F.col("kind") != "term").limit(MAX_PREDICATE_CLAUSES + 1).collect()
-    if len(others) > MAX_PREDICATE_CLAUSES:
-        raise ValueError("too many non-term clauses; split the query table")
-    if others:
-        holds = F.array(*[
-            F.struct(
-                _predicate(spark, c).alias("hit"),
-                F.lit(c["query_id"]).cast("bigint").alias("query_id"),
-                F.lit(c["group_id"]).cast("int").alias("group_id"),
-                F.lit(c["clause_id"]).cast("int").alias("clause_id"),
-                F.lit(c["occur"]).alias("occur"),
-                F.lit(c["kind"]).alias("kind"),
-                F.lit(c["boost"]).cast("double").alias("boost"),
-            )
-            for c in others
-        ])
-        predicate_hits = (
-            searchable.select("line_id", F.explode(F.filter(holds, lambda s: s.getField("hit"))).alias("h"))
-            .select("line_id", "h.query_id", "h.group_id", "h.clause_id", "h.occur", "h.kind",
-                    F.lit(None).cast("bigint").alias("tf"), "h.boost")
-        )
-        hits = hits.unionByName(predicate_hits)
-    return hits
-
-
-def _group_requirements(clauses: DataFrame) -> DataFrame:
-    return (
-        clauses.groupBy("query_id", "group_id")
-        .agg(F.count_distinct(F.when(F.col("occur") == "must", F.col("clause_id"))).alias("required"))
-        .where(F.col("required") > 0)
-    )
-
-
-def _matching_groups(spark: SparkSession, searchable: DataFrame, clauses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    hits = clause_hits(spark, searchable, clauses)
-    groups = hits.groupBy("line_id", "query_id", "group_id").agg(
-        F.count_distinct(F.when(F.col("occur") == "must", F.col("clause_id"))).alias("matched"),
-        F.max(F.col("occur") == "must_not").alias("forbidden"),
-    )
-    matched = (
-        groups.join(_group_requirements(clauses), ["query_id", "group_id"])
-        .where((F.col("matched") == F.col("required")) & ~F.col("forbidden"))
-        .select("line_id", "query_id")
-        .distinct()
-    )
-    return matched, hits
-
-
-def match_clauses(
-    spark: SparkSession, searchable: DataFrame, clauses: DataFrame, keep: list[str] | None = None
-) -> DataFrame:
-    """One row per (line_id, query_id) whose query matches the post, plus the ``keep`` columns.
-
-    Small clause tables become one predicate per query, evaluated in a single
-    map-only pass; large ones use the inverted-index join.
-    """
-    keep = keep or []
-    queries = small_query_set(clauses)
-    if queries is not None:
-        hits = F.filter(_per_query(spark, queries, score=False), lambda q: q.getField("hit"))
-        return searchable.select("line_id", *keep, F.explode(hits).alias("q")).select(
-            "line_id", F.col("q.query_id").alias("query_id"), *keep
-        )
-    matched = _matching_groups(spark, searchable, clauses)[0]
-    if keep:
-        matched = matched.join(searchable.select("line_id", *keep), "line_id")
-    return matched
-
-
 def norm(term_count: Column) -> Column:
     """Length norm of a post with ``term_count`` terms, kept to three significant bits."""
     x = F.lit(1.0) / F.sqrt(F.greatest(term_count, F.lit(1)).cast("double"))
     unit = F.pow(F.lit(2.0), F.floor(F.log2(x)) - 2)
     return F.when(term_count > 0, F.floor(x / unit) * unit).otherwise(F.lit(0.0))
-
-
-def relevance(spark: SparkSession, searchable: DataFrame, clauses: DataFrame) -> DataFrame:
-    """Classic TF-IDF score of each matching (post, query), computed on the post alone.
-
-    score = coord * qn * sum over term clauses of sqrt(tf) * idf^2 * boost * norm,
-    with coord = holding positive clauses / positive clauses and
-    qn = 1 / sqrt(sum over term clauses of (idf * boost)^2).
-    """
-    queries = small_query_set(clauses)
-    if queries is not None:
-        return (
-            searchable.select("line_id", F.explode(_per_query(spark, queries, score=True)).alias("q"))
-            .where(F.col("q.hit") & (F.col("q.score") > 0))
-            .select("line_id", F.col("q.query_id").alias("query_id"), F.col("q.score").alias("score"))
-        )
-    matched, hits = _matching_groups(spark, searchable, clauses)
-    positive = clauses.where(F.col("occur") != "must_not")
-    query_stats = positive.groupBy("query_id").agg(
-        F.count(F.lit(1)).alias("positive_clauses"),
-        F.sum(F.when(F.col("kind") == "term", F.pow(F.lit(IDF) * clause_boost(), 2))).alias("weight_sq"),
-    )
-    sums = (
-        hits.where(F.col("occur") != "must_not")
-        .join(matched, ["line_id", "query_id"], "left_semi")
-        .groupBy("line_id", "query_id")
-        .agg(
-            F.sum(F.when(F.col("kind") == "term", F.sqrt(F.col("tf").cast("double")) * F.lit(IDF * IDF) * F.col("boost")))
-            .alias("raw_sum"),
-            F.count(F.lit(1)).alias("holding"),
-        )
-    )
-    sizes = searchable.select("line_id", F.size("terms").alias("n_terms"))
-    return (
-        sums.join(query_stats, "query_id")
-        .join(sizes, "line_id")
-        .select(
-            "line_id",
-            "query_id",
-            (
-                (F.col("holding") / F.col("positive_clauses"))
-                * (F.lit(1.0) / F.sqrt("weight_sq"))
-                * F.col("raw_sum")
-                * norm(F.col("n_terms"))
-            ).alias("score"),
-        )
-        .where(F.col("score") > 0)
-    )
-
-
-# ------------------------------------------------------ predicate evaluation
-
-# Clause tables up to this many clauses are evaluated as predicates per post.
-MAX_QUERY_SET_CLAUSES = 2000
-
-
-def small_query_set(clauses: DataFrame, limit: int | None = None):
-    """The clause rows grouped by query and group when there are at most ``limit``, else None.
-
-    Only ``limit + 1`` rows ever reach the driver.
-    """
-    limit = MAX_QUERY_SET_CLAUSES if limit is None else limit
-    rows = clauses.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    queries: dict = {}
-    for r in sorted(rows, key=lambda r: (r["query_id"], r["group_id"], r["clause_id"])):
-        queries.setdefault(r["query_id"], {}).setdefault(r["group_id"], []).append(r)
-    return queries
-
-
-def _clause_holds(spark: SparkSession, clause) -> Column:
-    if clause["kind"] == "term":
-        return F.array_contains(F.col("terms"), F.lit(clause["value"]))
-    return _predicate(spark, clause)
-
-
-def _query_hit(spark: SparkSession, groups: dict) -> Column:
-    """True when some group of the query has all its must and none of its must_not clauses."""
-    hit = F.lit(False)
-    for clauses in groups.values():
-        must = [c for c in clauses if c["occur"] == "must"]
-        must_not = [c for c in clauses if c["occur"] == "must_not"]
-        if not must:
-            continue
-        cond = F.lit(True)
-        for c in must:
-            cond = cond & _clause_holds(spark, c)
-        for c in must_not:
-            cond = cond & ~F.coalesce(_clause_holds(spark, c), F.lit(False))
-        hit = hit | cond
-    return hit
-
-
-def _per_query(spark: SparkSession, queries: dict, score: bool) -> Column:
-    """An array with one ``(query_id, hit[, score])`` struct per query."""
-    norm_col = norm(F.size("terms"))
-    entries = []
-    for query_id, groups in queries.items():
-        hit = _query_hit(spark, groups)
-        fields = [F.lit(query_id).cast("bigint").alias("query_id"), hit.alias("hit")]
-        if score:
-            positive = [c for cl in groups.values() for c in cl if c["occur"] != "must_not"]
-            terms = [c for c in positive if c["kind"] == "term"]
-            weight_sq = sum((IDF * (c["boost"] if c["boost"] is not None else 1.0)) ** 2 for c in terms)
-            if terms and weight_sq > 0:
-                raw = F.lit(0.0)
-                holding = F.lit(0)
-                for c in positive:
-                    holding = holding + F.when(_clause_holds(spark, c), 1).otherwise(0)
-                for c in terms:
-                    boost = c["boost"] if c["boost"] is not None else 1.0
-                    tf = term_frequency(F.col("terms"), c["value"])
-                    raw = raw + F.sqrt(tf.cast("double")) * F.lit(IDF * IDF * boost)
-                value = (holding / F.lit(len(positive))) * F.lit(1.0 / math.sqrt(weight_sq)) * raw * norm_col
-            else:
-                value = F.lit(0.0)
-            fields.append(value.alias("score"))
-        entries.append(F.struct(*fields))
-    if not entries:
-        empty = "array<struct<query_id:bigint,hit:boolean" + (",score:double>>" if score else ">>")
-        return F.array().cast(empty)
-    return F.array(*entries)
-
-
-def select_matching(spark: SparkSession, searchable: DataFrame, clauses: DataFrame) -> DataFrame:
-    """The searchable rows matching at least one query, each once, with all their columns."""
-    queries = small_query_set(clauses)
-    if queries is not None:
-        # One OR over the queries: evaluation stops at the first that matches.
-        any_hit = F.lit(False)
-        for groups in queries.values():
-            any_hit = any_hit | _query_hit(spark, groups)
-        return searchable.where(any_hit)
-    hits = _matching_groups(spark, searchable, clauses)[0].select("line_id").distinct()
-    return searchable.join(hits, "line_id", "left_semi")
-
-
-def with_total_score(spark: SparkSession, searchable: DataFrame, clauses: DataFrame) -> DataFrame:
-    """Add ``total_score`` (relevance summed over all queries) and ``matched`` (queries scoring the post).
-
-    Posts without any score get NULL.  Small clause tables are scored per
-    post in one pass; large ones through the join path.
-    """
-    queries = small_query_set(clauses)
-    if queries is not None:
-        scored = F.filter(
-            _per_query(spark, queries, score=True), lambda q: q.getField("hit") & (q.getField("score") > 0)
-        )
-        return searchable.withColumn("_scored", scored).select(
-            "*",
-            F.when(F.size("_scored") > 0, F.aggregate("_scored", F.lit(0.0), lambda acc, q: acc + q.getField("score")))
-            .alias("total_score"),
-            F.when(F.size("_scored") > 0, F.size("_scored").cast("bigint")).alias("matched"),
-        ).drop("_scored")
-    totals = relevance(spark, searchable, clauses).groupBy("line_id").agg(
-        F.sum("score").alias("total_score"), F.count(F.lit(1)).alias("matched")
-    )
-    return searchable.join(totals, "line_id", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import fields
-from tidepool.operators import geojson, graph, ingest, rules, search, status, tokens
+from tidepool.operators import geojson, graph, ingest, query_match, rules, search, status, tokens
 from tidepool.sources.sinks import write_gexf, write_lines, write_table
 
 log = logging.getLogger(__name__)
@@ -117,7 +117,7 @@ def search_job(
     """Report refused query lines, then write the posts matching any other; returns the refused lines."""
     rejected = report_rejected_queries(query_lines, out)
     posts = search.posts(ingest.parse_activities(lines))
-    write_selection(search.select_matching(spark, posts, search.clause_table(query_lines, analyze_queries)), out)
+    write_selection(query_match.select_matching(posts, search.clause_table(query_lines, analyze_queries), ["raw"]), out)
     return rejected
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.fields import rule_tags
+from tidepool.operators import query_match
 from tidepool.operators import search as ops
 from tidepool.operators.tokens import positioned
 from tidepool.plans.tables import activities, query_lines
@@ -105,26 +106,25 @@ def rejected_query_lines(spark: SparkSession, tables: str) -> DataFrame:
 def match_query_table(spark: SparkSession, tables: str) -> DataFrame:
     """Every (post, query) pair where the query of the query file matches the post."""
     clauses = ops.clause_table(query_lines(spark, tables))
-    return ops.match_clauses(spark, _posts(spark, tables), clauses)
+    return query_match.match_clauses(_posts(spark, tables), clauses)
 
 
 def relevance_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Relevance of each matching post for each query, computed on the post alone."""
     clauses = ops.clause_table(query_lines(spark, tables))
-    return ops.relevance(spark, _posts(spark, tables), clauses)
+    return query_match.relevance(_posts(spark, tables), clauses)
 
 
 def total_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each post's relevance summed over all queries, and how many queries scored it."""
     clauses = ops.clause_table(query_lines(spark, tables))
-    scored = ops.with_total_score(spark, _posts(spark, tables), clauses)
-    return scored.where(F.col("total_score").isNotNull()).select("line_id", "total_score", "matched")
+    return query_match.total_scores(_posts(spark, tables), clauses)
 
 
 def scored_search(spark: SparkSession, tables: str, threshold: float = 0.0) -> DataFrame:
     """Posts whose summed relevance exceeds ``threshold``, with their raw lines."""
     clauses = ops.clause_table(query_lines(spark, tables))
-    scored = ops.with_total_score(spark, _posts(spark, tables), clauses)
+    scored = query_match.total_scores(_posts(spark, tables), clauses, keep=["raw"])
     return scored.where(F.col("total_score") > threshold).select("line_id", "total_score", "raw")
 
 
@@ -132,14 +132,14 @@ def search_job(spark: SparkSession, tables: str) -> DataFrame:
     """Archive lines of posts matching at least one accepted line of the query file."""
     posts = _posts(spark, tables)
     clauses = ops.clause_table(query_lines(spark, tables))
-    return ops.select_matching(spark, posts, clauses).select("line_id", "raw")
+    return query_match.select_matching(posts, clauses, keep=["raw"])
 
 
 def query_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per accepted query line: matching posts and distinct matching post ids."""
     lines = ops.query_line_status(query_lines(spark, tables)).where(F.col("status") == "accepted")
     posts = _posts(spark, tables)
-    matches = ops.match_clauses(spark, posts, ops.clause_table(query_lines(spark, tables)), keep=["id"])
+    matches = query_match.match_clauses(posts, ops.clause_table(query_lines(spark, tables)), keep=["id"])
     counts = matches.groupBy("query_id").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("id").alias("distinct_ids")
     )
@@ -156,11 +156,11 @@ def query_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def search_hits_by_rule(spark: SparkSession, tables: str) -> DataFrame:
     """How many search results fall under each rule tag (NULL tag its own group)."""
-    posts = _posts(spark, tables)
+    posts = _posts(spark, tables).withColumn("tags", F.array_distinct(rule_tags("gnip")))
     clauses = ops.clause_table(query_lines(spark, tables))
-    selected = ops.select_matching(spark, posts, clauses)
     return (
-        selected.select(F.explode(F.array_distinct(rule_tags("gnip"))).alias("tag"))
+        query_match.select_matching(posts, clauses, keep=["tags"])
+        .select(F.explode("tags").alias("tag"))
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("posts"))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions import fields
-from tidepool.operators import graph, ingest, search
+from tidepool.operators import graph, ingest, query_match, search
 
 LINE_SCHEMA = "line_id bigint, file_name string, raw string"
 
@@ -100,11 +100,10 @@ def start_search(
     A post's match depends on the post alone, so every micro-batch is
     searched as a static table with the batch search plan.
     """
-    spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         posts = search.posts(ingest.parse_activities(batch))
-        selected = search.select_matching(spark, posts, clauses).select("line_id", "raw")
+        selected = query_match.select_matching(posts, clauses, ["raw"])
         selected.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
