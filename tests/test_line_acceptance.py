@@ -19,6 +19,12 @@ MALFORMED = [
     '{"id":"a","twitter_entities":{"media":[{"sizes":{"thumb":{"resize":1}}}]}}',
     '{"id":"a","retweetCount":"many"}',
     '["a"]',
+    '[{"id":"a"}]',
+    "null",
+    '{"id":"a"},',
+    '{"id":"a","b\\u006fdy":5}',
+    '{"id":"a","twitter_entities":{"hashtags":[{"text":"x"},{"text":7}]}}',
+    '{"id":"a","twitter_entities":{"user_mentions":[{"id_str":7}]}}',
     " ",
 ]
 ACCEPTED = [
@@ -26,7 +32,8 @@ ACCEPTED = [
     '{"id":"5","body":"{\\"id\\":5} \\"verb\\":7"} \r',
     '{"id":"a","provider":{"link":5,"text":[1]},"favoritesCount":{}}',
     '{"id":"a","verb":null,"actor":{"utcOffset":-3600,"languages":["en",null]},"geo":{"coordinates":[1,2]}}',
-    '{"id":"a","twitter_entities":{"user_mentions":[{"id":7}],"media":[{"id":7},{"id":"7"}]}}',
+    '{"id":"a","body":"[1] true","actor":{"displayName":"12"},"b\\u006fdy":"true"}',
+    '{"id":"a","twitter_entities":{"user_mentions":[{"id":7,"id_str":"7"}],"media":[{"id":7},{"id":"7"}]}}',
 ]
 
 

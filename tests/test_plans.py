@@ -36,7 +36,7 @@ def test_plan_shape(spark, odd, fn):
     plan = physical_plan(fn(spark, odd))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan, banned
-    parses = [line for line in plan.splitlines() if "from_json(StructField(id,StringType" in line]
+    parses = [line for line in plan.splitlines() if "from_json(StructField(line,ArrayType" in line]
     assert all(line.lstrip().startswith("Arguments: explode(array(from_json") for line in parses), parses[:1]
     assert len(parses) <= 1
 

@@ -1,14 +1,14 @@
 """Parse archive lines into typed activities and set the other lines aside.
 
-Each line is parsed exactly once.  ``from_json`` runs inside a generator
+``from_json`` runs inside a generator
 (``explode`` over a one-element array) so that the optimizer can neither
 duplicate the parse into several filter expressions nor prune the schema;
 pruning would skip the type checks of unread fields and accept lines whose
 fields have the wrong type.
 
 The JSON reader takes a number or an object for text where the schema wants a
-string, so lines in which that may have happened get their text fields checked
-one by one.
+string.  Lines in which that may have happened, going by the text that came out,
+are parsed a second time and get their text fields checked one by one.
 
 A line is an *activity* when it is one JSON object whose fields all have
 their schema types and whose ``id`` is a non-null string.  Other non-empty
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions import fields
-from tidepool.schema import ACTIVITY, CORRUPT_COLUMN, PARSE_SCHEMA
+from tidepool.schema import ACTIVITY, CORRUPT_COLUMN, LINE_SCHEMA
 
 EMPTY = "empty"
 ACTIVITY_KIND = "activity"
@@ -42,7 +42,6 @@ _ANY_VALUE = {("geo", "coordinates"), ("actor", "utcOffset"), ("media", "id")}
 
 ACTIVITY_FIELDS = [f.name for f in ACTIVITY.fields]
 
-
 def _text_names(schema: T.DataType, parent: str = "") -> tuple[set[str], set[str]]:
     """Names of fields that are always text, and names that are something else somewhere."""
     if isinstance(schema, T.ArrayType):
@@ -58,10 +57,15 @@ def _text_names(schema: T.DataType, parent: str = "") -> tuple[set[str], set[str
     return text - other, other
 
 
-# A text field's name followed by a value that is neither a string nor null.
-# Quotes inside JSON strings are escaped, so this only finds field names.
-_ODD_TEXT = rf'"(?:{"|".join(sorted(_text_names(ACTIVITY)[0]))})"\s*:\s*[^"n\s]|"languages"\s*:\s*\[[^\]]*[^"\]\s]\s*[,\]]'
-_NOT_A_STRING = r"^(-?[0-9.]+([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
+# Names in front of values that are neither strings nor null.  Quotes inside
+# JSON strings are escaped, so this only finds field names.
+_OTHER_VALUE = r'"([A-Za-z_]++)"\s*+:\s*+[^"n\s]'
+# An escaped ASCII character, which may hide a name.
+_ESCAPED_NAME = r"\\u00[2-7]"
+_ALWAYS_TEXT = sorted(_text_names(ACTIVITY)[0])
+_BETWEEN = "\x00"
+# What the JSON reader makes of a number, a boolean, a list or an object where text should be.
+_NOT_A_STRING = rf"{_BETWEEN}(?:-?[0-9.]+(?:[eE][+-]?[0-9]+)?{_BETWEEN}|true{_BETWEEN}|false{_BETWEEN}|[\[{{])"
 
 
 def _text_paths(schema: T.DataType, path: str = "$", name: str = "", parent: str = "") -> list[tuple[str, str]]:
@@ -85,35 +89,38 @@ def _text_is_text() -> str:
     """SQL that tells whether a line holds strings (or nulls) wherever the schema has text."""
     is_text = "coalesce(schema_of_variant(try_variant_get({0}, {1}, 'variant')) IN ('STRING', 'VOID'), true)"
     paths = _text_paths(ACTIVITY)
-    single = ", ".join(f"'{path}'" for path, inside in paths if not inside)
-    listed = ", ".join(f"struct('{path}' AS list, '{inside}' AS field)" for path, inside in paths if inside)
-    items = f"forall(try_variant_get(line, at.list, 'array<variant>'), item -> {is_text.format('item', 'at.field')})"
+    # Lists as one literal each keep the plan small.
+    single = " ".join(path for path, inside in paths if not inside)
+    listed = " ".join(f"{path}|{inside}" for path, inside in paths if inside)
+    items = (
+        "forall(try_variant_get(line, substring_index(at, '|', 1), 'array<variant>'), "
+        f"item -> {is_text.format('item', 'substring_index(at, \'|\', -1)')})"
+    )
     # Inside ``forall`` a line is parsed again at most once.
     return (
-        f"forall(array(try_parse_json(raw)), line -> forall(array({single}), at -> {is_text.format('line', 'at')})"
-        f" AND forall(array({listed}), at -> coalesce({items}, true)))"
+        f"forall(array(try_parse_json(raw)), line -> forall(split('{single}', ' '), at -> {is_text.format('line', 'at')})"
+        f" AND forall(split('{listed}', ' '), at -> coalesce({items}, true)))"
     )
 
 
 def _wrong_text(raw: Column, parsed: Column) -> Column:
     """Whether a text field holds another kind of value; looks closely only where that may be."""
-    shared = parsed.getField("object")
-    ids = [parsed["id"], parsed["actor"]["id"], shared["id"], shared["actor"]["id"]]
-    odd = raw.rlike(_ODD_TEXT)
-    for value in ids:
-        odd = odd | F.coalesce(value.rlike(_NOT_A_STRING), F.lit(False))
+    records = [parsed, parsed["object"]]
+    # These names also stand for numbers or lists elsewhere, so their values tell.
+    values = [value for record in records for value in (record["id"], record["actor"]["id"], record["actor"]["languages"])]
+    odd = (
+        F.arrays_overlap(F.regexp_extract_all(raw, F.lit(_OTHER_VALUE), 1), F.split(F.lit(" ".join(_ALWAYS_TEXT)), " "))
+        | F.concat_ws(_BETWEEN, F.lit(""), *values, F.lit("")).rlike(_NOT_A_STRING)
+        | raw.rlike(_ESCAPED_NAME)
+    )
     return F.when(odd, ~F.expr(_text_is_text())).otherwise(F.lit(False))
 
 
-def _line_kind(raw: Column, parsed: Column) -> Column:
-    # Text after the object would make a second item or break the list.
-    one_object = raw.rlike(r"\}\s*$") & F.coalesce(F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1, F.lit(False))
+def _line_kind(raw: Column, read: Column, parsed: Column) -> Column:
+    one_object = read.getField(CORRUPT_COLUMN).isNull() & (F.size(read.getField("line")) == 1) & parsed.isNotNull()
     return (
         F.when(F.length(raw) == 0, F.lit(EMPTY))
-        .when(
-            parsed.isNull() | parsed.getField(CORRUPT_COLUMN).isNotNull() | ~one_object | _wrong_text(raw, parsed),
-            F.lit(MALFORMED),
-        )
+        .when(~F.coalesce(one_object, F.lit(False)) | _wrong_text(raw, parsed), F.lit(MALFORMED))
         .when(parsed.getField("id").isNull(), F.lit(NOT_ACTIVITY))
         .otherwise(F.lit(ACTIVITY_KIND))
     )
@@ -124,11 +131,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` needs a string column ``raw``; all its other columns are kept.
     """
-    parsed = lines.select(
-        "*",
-        F.explode(F.array(F.from_json(F.col("raw"), PARSE_SCHEMA, _JSON_OPTIONS))).alias("_parsed"),
-    )
-    return parsed.withColumn("line_kind", _line_kind(F.col("raw"), F.col("_parsed")))
+    # As the only item of a list, a line with more than one object shows.
+    listed = F.concat(F.lit('{"line":['), F.col("raw"), F.lit("]}"))
+    read = lines.select("*", F.explode(F.array(F.from_json(listed, LINE_SCHEMA, _JSON_OPTIONS))).alias("_read"))
+    parsed = F.get(F.col("_read.line"), 0)
+    kind = _line_kind(F.col("raw"), F.col("_read"), parsed)
+    return read.select(*lines.columns, parsed.alias("_parsed"), kind.alias("line_kind"))
 
 
 def parse_activities(lines: DataFrame) -> DataFrame:

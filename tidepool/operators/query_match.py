@@ -262,6 +262,11 @@ def select_matching(searchable: DataFrame, clauses: DataFrame, keep: list[str])
     return query_hits(searchable, clauses, keep).select("line_id", *keep).distinct()
 
 
+def matching_lines(lines: DataFrame, searchable: DataFrame, clauses: DataFrame) -> DataFrame:
+    """``line_id, raw`` of the archive lines whose post matches at least one query."""
+    return lines.select("line_id", "raw").join(select_matching(searchable, clauses, []), "line_id", "left_semi")
+
+
 def relevance(searchable: DataFrame, clauses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Classic TF-IDF score of each matching (post, query), computed on the post alone.
 

@@ -48,7 +48,7 @@ def ingest_job(lines: DataFrame, out: str) -> dict:
         "file_name",
         "raw",
         "line_kind",
-        F.when(kind == ingest.ACTIVITY_KIND, F.col("_parsed").dropFields(ingest.CORRUPT_COLUMN)).alias("activity"),
+        F.when(kind == ingest.ACTIVITY_KIND, F.col("_parsed")).alias("activity"),
     )
     write_table(records, out, partition_by=["line_kind"])
     counts = dict(observation.get)
@@ -117,7 +117,7 @@ def search_job(
     """Report refused query lines, then write the posts matching any other; returns the refused lines."""
     rejected = report_rejected_queries(query_lines, out)
     posts = search.posts(ingest.parse_activities(lines))
-    write_selection(query_match.select_matching(posts, search.clause_table(query_lines, analyze_queries), ["raw"]), out)
+    write_selection(query_match.matching_lines(lines, posts, search.clause_table(query_lines, analyze_queries)), out)
     return rejected
 
 

@@ -9,7 +9,7 @@ from tidepool.functions.fields import rule_tags
 from tidepool.operators import query_match
 from tidepool.operators import search as ops
 from tidepool.operators.tokens import positioned
-from tidepool.plans.tables import activities, query_lines
+from tidepool.plans.tables import activities, archive_lines, query_lines
 
 
 def _posts(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,15 +124,15 @@ def total_scores(spark: SparkSession, tables: str) -> DataFrame:
 def scored_search(spark: SparkSession, tables: str, threshold: float = 0.0) -> DataFrame:
     """Posts whose summed relevance exceeds ``threshold``, with their raw lines."""
     clauses = ops.clause_table(query_lines(spark, tables))
-    scored = query_match.total_scores(_posts(spark, tables), clauses, keep=["raw"])
-    return scored.where(F.col("total_score") > threshold).select("line_id", "total_score", "raw")
+    scored = query_match.total_scores(_posts(spark, tables), clauses).where(F.col("total_score") > threshold)
+    return archive_lines(spark, tables).join(scored, "line_id").select("line_id", "total_score", "raw")
 
 
 def search_job(spark: SparkSession, tables: str) -> DataFrame:
     """Archive lines of posts matching at least one accepted line of the query file."""
     posts = _posts(spark, tables)
     clauses = ops.clause_table(query_lines(spark, tables))
-    return query_match.select_matching(posts, clauses, keep=["raw"])
+    return query_match.matching_lines(archive_lines(spark, tables), posts, clauses)
 
 
 def query_hit_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -94,5 +94,5 @@ SHARED_ACTIVITY = _struct(*_CORE_FIELDS)
 
 ACTIVITY = _struct(*_CORE_FIELDS, ("object", SHARED_ACTIVITY))
 
-# The parse schema adds a slot that receives the text of a line that failed.
-PARSE_SCHEMA = _struct(*_CORE_FIELDS, ("object", SHARED_ACTIVITY), (CORRUPT_COLUMN, _S))
+# A line is read as the item of a list; a slot beside it receives the text of one that failed.
+LINE_SCHEMA = _struct(("line", T.ArrayType(ACTIVITY)), (CORRUPT_COLUMN, _S))

@@ -60,7 +60,7 @@ def start_ingest(lines: DataFrame, out: str, checkpoint: str, available_now: boo
         "file_name",
         "raw",
         "line_kind",
-        F.when(F.col("line_kind") == ingest.ACTIVITY_KIND, F.col("_parsed").dropFields(ingest.CORRUPT_COLUMN))
+        F.when(F.col("line_kind") == ingest.ACTIVITY_KIND, F.col("_parsed"))
         .alias("activity"),
     )
     writer = records.writeStream.foreachBatch(_batch_writer(out, ["line_kind"]))
@@ -103,7 +103,7 @@ def start_search(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         posts = search.posts(ingest.parse_activities(batch))
-        selected = query_match.select_matching(posts, clauses, ["raw"])
+        selected = query_match.matching_lines(batch, posts, clauses)
         selected.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
