@@ -9,7 +9,7 @@ import pytest
 from tidepool.plans import analytics, approx, dedupe, graph, ingest, rules, search, status, tokens
 
 MODULES = [analytics, approx, dedupe, graph, ingest, rules, search, status, tokens]
-SLOW = {"conversation_threads", "mention_components", "mention_kcore", "mention_communities", "order_statuses", "order_users"}
+SLOW = {"conversation_threads", "mention_components", "mention_kcore", "mention_communities", "mention_pagerank", "order_statuses", "order_users"}
 
 
 def plan_functions():

@@ -46,7 +46,7 @@ def test_ingest_and_dedupe_across_restarts(spark, tmp_path):
     assert sorted((r.line_id, r.reason) for r in rejected.collect()) == [
         (6, "not_activity"), (7, "malformed"), (9, "malformed"),
     ]
-    firsts = jobs.read_firsts(spark, str(tmp_path / "dedupe" / "out"))
+    firsts = jobs.read_firsts(spark, str(tmp_path / "dedupe" / "out"), spark.read.parquet(f"{root}/landing"))
     assert sorted((r.id[-3:], r.line_id) for r in firsts.collect()) == [
         ("101", 1), ("102", 2), ("103", 3), ("104", 4), ("105", 5),
     ]

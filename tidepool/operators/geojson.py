@@ -16,15 +16,16 @@ def geotagged_positions(activities: DataFrame, axis_order: str = "lat_lon") -> D
     """
     longitude, latitude = AXIS_ORDERS[axis_order]
     kind, coordinates = F.col("geo.type"), F.col("geo.coordinates")
-    point = F.array(F.from_json(coordinates, "array<double>"))
-    ring = F.flatten(F.from_json(coordinates, "array<array<array<double>>>"))
+    # Read as text, so that what follows the two numbers of a position may be anything.
+    point = F.array(F.from_json(coordinates, "array<string>"))
+    ring = F.flatten(F.from_json(coordinates, "array<array<array<string>>>"))
     found = activities.select(
         "line_id",
         "id",
         F.when(kind.isin("Point", "point"), "Point").when(kind == "Polygon", "Polygon").alias("geometry"),
         F.when(kind == "Polygon", ring).otherwise(point).alias("_given"),
     ).where(F.col("geometry").isNotNull())
-    positions = F.transform("_given", lambda p: F.array(F.get(p, longitude), F.get(p, latitude)))
+    positions = F.transform("_given", lambda p: F.array(*[F.get(p, at).try_cast("double") for at in (longitude, latitude)]))
     usable = (F.size("_open") > 0) & F.forall("_open", lambda p: F.forall(p, lambda x: x.isNotNull()))
     is_open = (F.col("geometry") == "Polygon") & (F.get("_open", 0) != F.element_at("_open", -1))
     return (

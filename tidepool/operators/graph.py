@@ -202,3 +202,29 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, steps: int) -> Data
             .checkpoint(eager=True)
         )
     return labels
+
+
+def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, precision: float = 0.001) -> DataFrame:
+    """Weighted PageRank: ``id, score``, every score within ``precision`` of the exact one; they sum to 1.
+
+    What vertices without outgoing edges hold goes to all alike, which only
+    scales the scores.  So the rounds leave it out and the end divides by the sum.
+    """
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("_total"))
+    shares = edges.join(totals, "src").select("src", "dst", (damping * F.col("weight") / F.col("_total")).alias("share"))
+    shares = shares.checkpoint(eager=True)
+    scores = vertices.select("id", F.lit(1 / (1 - damping)).alias("score")).checkpoint(eager=True)
+    change = 1.0
+    # Every vertex receives 1 besides its shares.  A change of at most e times
+    # that bounds the relative error of every score by e; the sum errs as much again.
+    while change > precision / 2:
+        received = shares.join(scores.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), (F.col("share") * F.col("score")).alias("part"), F.lit(None).cast("double").alias("old")
+        )
+        own = scores.select("id", F.lit(1.0).alias("part"), F.col("score").alias("old"))
+        new = received.unionByName(own).groupBy("id").agg(F.sum("part").alias("score"), F.max("old").alias("old"))
+        new = new.checkpoint(eager=True)
+        change = new.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
+        scores = new.select("id", "score")
+    total = scores.agg(F.sum("score")).first()[0] or 1.0
+    return scores.withColumn("score", F.col("score") / total)

@@ -38,7 +38,7 @@ _JSON_OPTIONS = {
 }
 
 # Fields read as text that may hold any JSON value, by the record they stand in.
-_ANY_VALUE = {("geo", "coordinates"), ("actor", "utcOffset"), ("media", "id")}
+ANY_VALUE = {("geo", "coordinates"), ("actor", "utcOffset"), ("media", "id")}
 
 ACTIVITY_FIELDS = [f.name for f in ACTIVITY.fields]
 
@@ -50,7 +50,7 @@ def _text_names(schema: T.DataType, parent: str = "") -> tuple[set[str], set[str
         return _text_names(schema.valueType, parent)
     text, other = set(), set()
     for field in schema.fields if isinstance(schema, T.StructType) else []:
-        strict = isinstance(field.dataType, T.StringType) and (parent, field.name) not in _ANY_VALUE
+        strict = isinstance(field.dataType, T.StringType) and (parent, field.name) not in ANY_VALUE
         (text if strict else other).add(field.name)
         below = _text_names(field.dataType, field.name)
         text, other = text | below[0], other | below[1]
@@ -71,18 +71,18 @@ _NOT_A_STRING = rf"{_BETWEEN}(?:-?[0-9.]+(?:[eE][+-]?[0-9]+)?{_BETWEEN}|true{_BE
 def _text_paths(schema: T.DataType, path: str = "$", name: str = "", parent: str = "") -> list[tuple[str, str]]:
     """Where text stands: ``(path, "")``, or a list's path and the path within its items."""
     if isinstance(schema, T.StringType):
-        return [] if (parent, name) in _ANY_VALUE else [(path, "")]
+        return [] if (parent, name) in ANY_VALUE else [(path, "")]
     if isinstance(schema, T.ArrayType):
         return [(path, inside) for inside, _ in _text_paths(schema.elementType, "$", name, parent)]
     if isinstance(schema, T.MapType):
-        sizes = [_text_paths(schema.valueType, f"{path}.{size}", size, name) for size in _SIZES]
+        sizes = [_text_paths(schema.valueType, f"{path}.{size}", size, name) for size in PICTURE_SIZES]
         return [found for paths in sizes for found in paths]
     fields = schema.fields if isinstance(schema, T.StructType) else []
     return [found for f in fields for found in _text_paths(f.dataType, f"{path}.{f.name}", f.name, name)]
 
 
 # Names under which a picture's sizes are given.
-_SIZES = ["thumb", "small", "medium", "large"]
+PICTURE_SIZES = ["thumb", "small", "medium", "large"]
 
 
 def _text_is_text() -> str:

@@ -130,6 +130,12 @@ def mention_communities(spark: SparkSession, tables: str, steps: int = 5) -> Dat
     return ops.label_propagation(vertices, edges, steps)
 
 
+def mention_pagerank(spark: SparkSession, tables: str, damping: float = 0.85) -> DataFrame:
+    """How much influence each user has: mentions by influential users count for more."""
+    vertices, edges = _graph(spark, tables)
+    return ops.page_rank(vertices, edges, damping).join(vertices, "id").select("id", "name", "score")
+
+
 def conversation_threads(spark: SparkSession, tables: str) -> DataFrame:
     """Statuses joined by replies, directly or through others, with their conversation and its size."""
     answered = F.regexp_extract("inReplyTo.link", r"(?s)^.*?/statuses/(.*)$", 1)

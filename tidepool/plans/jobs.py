@@ -10,16 +10,19 @@ retried after losing executors leaves no partial or doubled files.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import fields
-from tidepool.operators import geojson, graph, ingest, query_match, rules, search, status, tokens
+from tidepool.operators import geojson, graph, ingest, profile, query_match, rules, search, status, tokens
 from tidepool.sources.sinks import write_gexf, write_lines, write_table
 
 log = logging.getLogger(__name__)
 
+SECONDS_PER_DAY = 86_400
+
 
 def _observed_activities(lines: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     observation = Observation(name)
@@ -140,6 +143,45 @@ def rebuild_archive_job(lines: DataFrame, out: str) -> None:
     dealt.write.mode("overwrite").partitionBy("posted_hour").option("compression", "gzip").text(out)
 
 
+def file_by_day(lines: DataFrame, table: str) -> None:
+    """Write the activities as ``line_id, created_at, raw`` in a folder per UTC day of posting.
+
+    Activities without a readable time go to a folder of their own.
+    """
+    created = ingest.parse_activities(lines).select("line_id", fields.utc_instant("postedTime").alias("created_at"), "raw")
+    days = F.floor(F.unix_seconds("created_at") / SECONDS_PER_DAY).cast("int")
+    dated = created.withColumn("posted_day", F.date_add(F.lit("1970-01-01").cast("date"), days))
+    # Few days per task, and a busy day over several tasks.
+    write_table(dated.repartitionByRange("posted_day", "line_id"), table, partition_by=["posted_day"])
+
+
+def read_period(spark: SparkSession, table: str, start: datetime, end: datetime) -> DataFrame:
+    """Activities of a table by day that were posted from ``start`` until before ``end``; reads only the days between."""
+    start, end = start.astimezone(timezone.utc), end.astimezone(timezone.utc)
+    created = F.col("created_at")
+    return (
+        spark.read.parquet(table)
+        .where(F.col("posted_day").between(F.lit(start.date()), F.lit(end.date())))
+        .where((created >= F.lit(start)) & (created < F.lit(end)))
+        .select("line_id", "created_at", "raw")
+    )
+
+
+def select_period_job(spark: SparkSession, table: str, start: datetime, end: datetime, out: str) -> None:
+    """Write the lines of a period as the table ``<out>-rows`` and as gzipped text."""
+    write_table(read_period(spark, table, start, end), f"{out}-rows")
+    write_lines(spark.read.parquet(f"{out}-rows"), out)
+
+
+def field_profile_job(lines: DataFrame, out: str) -> None:
+    """Write which fields the lines hold (``<out>-fields``) and where the schema expects others (``<out>-findings``)."""
+    write_table(profile.field_profile(lines), f"{out}-fields")
+    found = profile.schema_findings(lines.sparkSession.read.parquet(f"{out}-fields"))
+    write_table(found, f"{out}-findings")
+    for row in lines.sparkSession.read.parquet(f"{out}-findings").orderBy("path").toLocalIterator():
+        log.warning("%s: %s", row["path"], row["finding"])
+
+
 def geojson_job(lines: DataFrame, out: str, axis_order: str = "lat_lon") -> None:
     """Write geotagged activities as GeoJSON features, one a line, and as the table ``<out>-rows``."""
     write_table(geojson.geotagged_positions(ingest.parse_activities(lines), axis_order), f"{out}-rows")

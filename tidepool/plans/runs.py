@@ -7,6 +7,7 @@ it reports, and reads the returned rows back from what it wrote.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,26 @@ def rebuild_archive(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def select_period(
+    spark: SparkSession,
+    tables: str,
+    period_start: datetime = datetime(2016, 8, 13, 6, tzinfo=timezone.utc),
+    period_end: datetime = datetime(2016, 8, 14, 18, tzinfo=timezone.utc),
+) -> DataFrame:
+    """File the activities by day of posting, then write the lines of a period from that table."""
+    out = new_output(spark, "select-period")
+    jobs.file_by_day(archive_lines(spark, tables), f"{out}-days")
+    jobs.select_period_job(spark, f"{out}-days", period_start, period_end, out)
+    return spark.read.parquet(f"{out}-rows")
+
+
+def profile_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Which fields the archive's JSON holds and with which types; reports where the schema expects others."""
+    out = new_output(spark, "field-profile")
+    jobs.field_profile_job(archive_lines(spark, tables), out)
+    return spark.read.parquet(f"{out}-fields")
+
+
 def export_geojson(spark: SparkSession, tables: str) -> DataFrame:
     """Write the geotagged activities as GeoJSON features; returns their positions."""
     out = new_output(spark, "geojson")

@@ -149,26 +149,20 @@ def read_changelog(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------- de-duplication
 
-FIRST_SCHEMA = "id string, line_id bigint, raw string, batch_id bigint"
-
-
 def start_dedupe(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Pass each activity id once: its smallest line_id in the batch where it first appears.
+    """Name the line of each activity id that passes: the smallest ``line_id`` of the batch where it first appears.
 
-    A batch keeps one line per id, combined inside each task first, and leaves
-    out the ids that earlier batches wrote.  Only those batches' id column is read.
+    The stream's state holds every id with the times of its first and latest
+    batch, so a batch looks up its own ids only.  A row whose two times agree is new.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = ingest.parse_activities(batch).groupBy("id").agg(F.min(F.struct("line_id", "raw")).alias("first"))
-        if batch_id:
-            written = batch.sparkSession.read.schema(FIRST_SCHEMA).parquet(out)
-            firsts = firsts.join(written.where(F.col("batch_id") < batch_id).select("id"), "id", "left_anti")
-        firsts.select("id", "first.line_id", "first.raw").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
+    # In a stream, the current time is that of the batch, also when a batch is repeated.
+    seen = ingest.parse_activities(lines).select("id", "line_id", F.current_timestamp().alias("_batch")).groupBy("id").agg(
+        F.min("line_id").alias("line_id"), F.min("_batch").alias("_first"), F.max("_batch").alias("_latest")
+    )
+    new = seen.where(F.col("_first") == F.col("_latest")).select("id", "line_id")
+    return _start(new.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint, available_now)
 
 
-def read_firsts(spark: SparkSession, out: str) -> DataFrame:
-    """The lines passed on by :func:`start_dedupe`."""
-    return spark.read.schema(FIRST_SCHEMA).parquet(out).drop("batch_id")
+def read_firsts(spark: SparkSession, out: str, lines: DataFrame) -> DataFrame:
+    """``id, line_id, raw`` of the lines that :func:`start_dedupe` passed on, taken from ``lines``."""
+    return spark.read.parquet(out).drop("batch_id").join(lines.select("line_id", "raw"), "line_id").select("id", "line_id", "raw")
