@@ -53,10 +53,10 @@ def mark_revisits(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> D
     repeats = (
         short.join(first.where("_copies > 1"), "payload_digest")
         .where(F.col("page_id") != F.col("refers_to"))
-        .select("page_id", "refers_to")
+        .select("page_id", "payload_digest", "refers_to")
         .distinct()
     )
-    return described.join(repeats, "page_id", "left")
+    return described.join(repeats, ["page_id", "payload_digest"], "left").select(*described.columns, "refers_to")
 
 
 def record_bytes(page: dict) -> bytes:

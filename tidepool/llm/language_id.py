@@ -8,7 +8,6 @@ kept out of the training turns the outputs into calibrated probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,8 @@ from tidepool.llm.words import mix
 
 DIMENSIONS = 1 << 15
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Characters whose grams are counted together; longer texts take several turns.
+CHARACTERS_AT_ONCE = 250_000
 
 
 @dataclass
@@ -33,7 +33,8 @@ class LanguageModel:
     temperature: float
 
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
-        return softmax(tf_idf(counts, self.idf) @ self.weights / self.temperature)
+        used = np.flatnonzero(counts)
+        return softmax(tf_idf(counts[used], self.idf[used]) @ self.weights[used] / self.temperature)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -43,11 +44,21 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 def gram_counts(text: str) -> np.ndarray:
     """How often each hashed gram of one to three characters occurs in the whole text."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-    pairs = points[:-1] * np.uint64(0x110000) + points[1:]
-    triples = pairs[:-1] * np.uint64(0x110000) + points[2:]
-    grams = np.concatenate([points[1:-1], pairs, triples])
-    return np.bincount((mix(grams) % np.uint64(DIMENSIONS)).astype(np.int64), minlength=DIMENSIONS)
+    every = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), dtype=np.uint32)
+    counts = np.zeros(DIMENSIONS, dtype=np.int64)
+    for start in range(0, len(every) - 1, CHARACTERS_AT_ONCE):
+        # Two more characters complete the grams that start in this part.
+        points = every[start : start + CHARACTERS_AT_ONCE + 2].astype(np.uint64)
+        pairs = points[:-1] * np.uint64(0x110000) + points[1:]
+        triples = pairs[:-1] * np.uint64(0x110000) + points[2:]
+        last = start + CHARACTERS_AT_ONCE + 2 >= len(every)
+        singles = points[1:-1]
+        pairs = pairs if last else pairs[:-1]
+        grams = np.concatenate([singles, pairs, triples])
+        counts += np.bincount((mix(grams) % np.uint64(DIMENSIONS)).astype(np.int64), minlength=DIMENSIONS)
+        if last:
+            break
+    return counts
 
 
 def tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -162,7 +173,7 @@ def predict(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     def classify(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            if model is None or text is None or not LETTER.search(text):
+            if model is None or text is None or not any(map(str.isalpha, text)):
                 rows.append((UNDETERMINED, 0.0))
                 continue
             chances = model.probabilities(gram_counts(text))

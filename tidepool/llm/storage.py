@@ -17,13 +17,15 @@ LISTED_FILES = 100_000
 # Rows handed to a Python worker at once.  Texts run to megabytes, so Spark's
 # default of 10,000 rows could fill the memory beside an executor's heap.
 BATCH_ROWS = 1_000
+BATCH_BYTES = 4 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Let the session's Python functions take at most ``BATCH_ROWS`` rows at once."""
+    """Let the session's Python functions take at most ``BATCH_ROWS`` rows and about ``BATCH_BYTES`` at once."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
         spark.conf.set(name, BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{BATCH_BYTES}b")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
