@@ -111,3 +111,13 @@ def test_conversations(spark, odd, accepted):
                 ahead += new
             expected |= {s: (start, len(reached), s in present) for s in reached}
     assert expected and {r[0]: tuple(r)[1:] for r in graph.conversation_threads(spark, odd).collect()} == expected
+
+
+def test_positions_with_further_items(spark):
+    rows = [
+        (1, "a", ("Point", '[1, 2, "x"]')), (2, "b", ("Polygon", '[[[1, 2, {"z": 3}], [3, 4], [5, 6, null]]]')),
+        (3, "c", ("Point", '["x", 2]')), (4, "d", ("Point", "[1]")), (5, "e", ("Point", None)),
+    ]
+    table = spark.createDataFrame(rows, "line_id long, id string, geo struct<type string, coordinates string>")
+    found = {row.line_id: row.positions for row in geojson.geotagged_positions(table).collect()}
+    assert found == {1: [[2.0, 1.0]], 2: [[2.0, 1.0], [4.0, 3.0], [6.0, 5.0], [2.0, 1.0]]}
