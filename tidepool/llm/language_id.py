@@ -135,11 +135,15 @@ def train(labelled: DataFrame, per_language: int = 1_000) -> LanguageModel | Non
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [gram_counts(text) for text in batch["text"].to_pylist()]
-            at = [np.flatnonzero(c).astype("<i4") for c in counts]
-            found = [c[i].astype("<i4").tobytes() for c, i in zip(counts, at)]
+            at, found = [], []
+            for text in batch["text"].to_pylist():
+                # Only the grams present are kept; the whole array takes 256 kB a text.
+                counts = gram_counts(text)
+                used = np.flatnonzero(counts)
+                at.append(used.astype("<i4").tobytes())
+                found.append(counts[used].astype("<i4").tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["lang"], pa.array([i.tobytes() for i in at]), pa.array(found)], names=["lang", "grams", "counts"]
+                [batch["lang"], pa.array(at, pa.binary()), pa.array(found, pa.binary())], names=["lang", "grams", "counts"]
             )
 
     sample = picked.where(F.col("_row") <= per_language).select("text", "lang")
