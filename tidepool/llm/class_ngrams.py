@@ -30,6 +30,8 @@ FREQUENT_SHARE = 2.0**-18
 WORDS_AT_ONCE = 2_000_000
 # Uses of words that are classed together on average, whatever the collection's size.
 GROUP_USES = 250_000
+# Marks the place of a word that isn't frequent in a sequence of classes.
+RARE = 1 << 15
 #: A use of a word: its hash, and the classes before and after it.
 USE = np.dtype([("word", "<i8"), ("before", "<u2"), ("after", "<u2")])
 
@@ -241,12 +243,22 @@ def class_words(encoded: DataFrame, vocabulary: Vocabulary, classes: np.ndarray,
     both = np.concatenate([gains.T, gains]).astype(np.float32)[:, :-1]
 
     def dealt(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        # Each word is sent once per part, followed by the classes around its uses.
         uses = np.concatenate(waiting)
         part = uses["word"].view(np.uint64) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        own, starts = np.unique(part[order], return_index=True)
-        packed = [u.tobytes() for u in np.split(uses[order], starts[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(own.astype(np.int64)), pa.array(packed)], names=["part", "uses"])
+        order = np.lexsort((uses["word"], part))
+        uses, part = uses[order], part[order]
+        first = np.flatnonzero(np.diff(uses["word"], prepend=~uses["word"][:1]))
+        own, starts = np.unique(part[first], return_index=True)
+        split = lambda values, at: pa.array([v.tobytes() for v in np.split(values, at[1:])])
+        columns = [
+            pa.array(own.astype(np.int64)),
+            split(uses["word"][first], starts),
+            split(np.diff(first, append=len(uses)).astype("<u4"), starts),
+            split(uses["before"], first[starts]),
+            split(uses["after"], first[starts]),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["part", "words", "counts", "before", "after"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
@@ -270,7 +282,10 @@ def class_words(encoded: DataFrame, vocabulary: Vocabulary, classes: np.ndarray,
             yield dealt(waiting)
 
     def choose(group: pa.Table) -> pa.Table:
-        uses = np.concatenate([np.frombuffer(u, USE) for u in group["uses"].to_pylist()])
+        together = lambda column, kind: np.frombuffer(b"".join(group[column].to_pylist()), kind)
+        uses = np.zeros(len(together("before", "<u2")), dtype=USE)
+        uses["word"] = np.repeat(together("words", "<i8"), together("counts", "<u4"))
+        uses["before"], uses["after"] = together("before", "<u2"), together("after", "<u2")
         uses = uses[np.argsort(uses["word"], kind="stable")]
         words, starts, counts = np.unique(uses["word"], return_index=True, return_counts=True)
         chosen = np.zeros(len(words), dtype=np.int32)
@@ -284,7 +299,9 @@ def class_words(encoded: DataFrame, vocabulary: Vocabulary, classes: np.ndarray,
             chosen[start:end] = (seen.astype(np.float32) @ both).argmax(axis=1)
         return pa.table({"word": words, "n": counts, "class": chosen})
 
-    uses = encoded.select("codes", "rare").mapInArrow(neighbours, "part long, uses binary")
+    uses = encoded.select("codes", "rare").mapInArrow(
+        neighbours, "part long, words binary, counts binary, before binary, after binary"
+    )
     return uses.groupBy("part").applyInArrow(choose, "word long, n long, class int")
 
 
@@ -347,6 +364,7 @@ def class_sequences(encoded: DataFrame, vocabulary: Vocabulary, clustered: np.nd
     often = F.col("n") >= FREQUENT_SHARE * vocabulary.tokens
     found = classed.where(often).select("word", "class").toPandas()
     classes[vocabulary.codes[np.searchsorted(vocabulary.words, found["word"].to_numpy(np.int64))]] = found["class"]
+    classes[frequent:-1] += RARE
     classes = classes.astype("<u2")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -359,15 +377,21 @@ def class_sequences(encoded: DataFrame, vocabulary: Vocabulary, clustered: np.nd
                 columns = [pa.array(rows), pa.array(places), pa.array(np.concatenate(words))]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "place", "word"])
 
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outlines = [classes[np.frombuffer(codes, "<u4")].tobytes() for codes in batch["codes"].to_pylist()]
+            kept = batch.drop_columns(["codes"])
+            yield kept.append_column("outline", pa.array(outlines, pa.binary()))
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             filled = []
-            for codes, places in zip(batch["codes"].to_pylist(), batch["places"]):
-                codes = np.frombuffer(codes, "<u4")
-                own = classes[codes]
+            for outline, places in zip(batch["outline"].to_pylist(), batch["places"]):
+                outline = np.frombuffer(outline, "<u2")
+                own = outline % RARE
                 if places.is_valid:
                     place, kind = np.divmod(places.values.to_numpy(), 1 << 16)
-                    own[np.flatnonzero(codes >= frequent)[place]] = kind
+                    own[np.flatnonzero(outline >= RARE)[place]] = kind
                 filled.append(own.tobytes())
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(filled, pa.binary())], names=[*names, "classes"])
 
@@ -378,11 +402,14 @@ def class_sequences(encoded: DataFrame, vocabulary: Vocabulary, clustered: np.nd
         F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
     )
     names = ["doc_id", "learned", "n_tokens", "known", "base"]
+    outlined = encoded.select("row", *names, "codes").mapInArrow(
+        outline, "row long, doc_id long, learned boolean, n_tokens long, known long, base double, outline binary"
+    )
     return (
-        encoded.join(from_rare, "row", "left")
+        outlined.join(from_rare, "row", "left")
         .withColumn("known", F.col("known") + F.coalesce(F.array_size("places"), F.lit(0)))
         .withColumn("base", F.col("base") + F.coalesce("rare_base", F.lit(0.0)))
-        .select(*names, "codes", "places")
+        .select(*names, "outline", "places")
         .mapInArrow(fill, "doc_id long, learned boolean, n_tokens long, known long, base double, classes binary")
     )
 
