@@ -106,9 +106,7 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 def training_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Documents as sequences of up to 256 tokens, written in training order; each one's slot and place."""
     most = 256
-    pieces = keep(
-        tokens.token_pieces(table(spark, tables, "documents"), tokenizer_path(), most, id_type="<u2"), "sequences"
-    )
+    pieces = tokens.token_pieces(table(spark, tables, "documents"), tokenizer_path(), most, id_type="<u2")
     slotted = training_order.assign_slots(pieces)
     return training_order.write_shards(slotted, new_folder(spark, "shards"), most)
 

@@ -28,6 +28,13 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{BATCH_BYTES}b")
 
 
+def fix_partitions(spark: SparkSession) -> None:
+    """Let files be split alike in every later read, also after executors come or go."""
+    name = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, spark.sparkContext.defaultParallelism)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the cluster's shared folder that nothing else uses."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"

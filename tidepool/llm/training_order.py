@@ -18,11 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.storage import number_kept_rows, open_path
+from tidepool.llm.storage import fix_partitions, open_path
 
 ROUNDS = 4
 HEADER = struct.Struct("<H")
 SLOTS_AT_ONCE = 2_000
+# Shards next to each other that one task writes.
+SHARDS_TOGETHER = 4
 
 
 def scramble(half: np.ndarray, key: int, turn: int) -> np.ndarray:
@@ -57,18 +59,28 @@ def permute(numbers: np.ndarray, size: int, key: int, backwards: bool = False) -
 
 
 def assign_slots(sequences: DataFrame, key: int = 0) -> DataFrame:
-    """Add ``slot``, a place of its own for every row of a kept table.
+    """Add ``slot``, a place of its own for every row.
 
-    ``key`` and the order of the rows in the table's files fix the slots.
+    ``sequences`` is a stored table or made from one row by row.  It is computed
+    twice, once to count the rows of each partition and once to number them, so
+    no copy of it is kept.  ``key`` and the order of the rows fix the slots.
     Repeated rows get a slot each; an empty table gives an empty result.
     """
-    size = sequences.count()
+    fix_partitions(sequences.sparkSession)
+    counted = sequences.groupBy(F.spark_partition_id().alias("part")).count().toPandas()
+    rows = np.zeros(counted["part"].max() + 1 if len(counted) else 0, dtype=np.int64)
+    rows[counted["part"]] = counted["count"]
+    starts, size = np.cumsum(rows) - rows, int(rows.sum())
 
     @F.pandas_udf("long")
-    def slot(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permute(numbers.to_numpy(), size, key))
+    def slot(places: pd.Series) -> pd.Series:
+        # Spark's increasing ids hold the partition above 33 bits that count its rows.
+        part, row = np.divmod(places.to_numpy(), 1 << 33)
+        if (part >= len(rows)).any() or (row >= rows[part]).any():
+            raise ValueError("the sequences' partitions changed after their rows were counted")
+        return pd.Series(permute(starts[part] + row, size, key))
 
-    return number_kept_rows(sequences, "_number").withColumn("slot", slot("_number")).drop("_number")
+    return sequences.withColumn("_place", F.monotonically_increasing_id()).withColumn("slot", slot("_place")).drop("_place")
 
 
 def write_shards(slotted: DataFrame, folder: str, most: int, per_shard: int = 8_192) -> DataFrame:
@@ -82,9 +94,11 @@ def write_shards(slotted: DataFrame, folder: str, most: int, per_shard: int = 8_
     """
     stride = slot_size(most)
     kept = [c for c in slotted.columns if c != "ids"]
+    # Slots are evenly filled, so fixed ranges of them are equally large tasks.
+    parts = int(slotted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = (
         slotted.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("long"))
-        .repartitionByRange("shard")
+        .repartitionById(parts, (F.floor(F.col("shard") / SHARDS_TOGETHER) % parts).cast("int"))
         .sortWithinPartitions("slot")
     )
 
