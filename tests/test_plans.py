@@ -6,9 +6,9 @@ import io
 
 import pytest
 
-from tidepool.plans import analytics, approx, dedupe, graph, ingest, rules, search, status, tokens
+from tidepool.plans import analytics, approx, dedupe, graph, ingest, rules, search, signals, status, tokens
 
-MODULES = [analytics, approx, dedupe, graph, ingest, rules, search, status, tokens]
+MODULES = [analytics, approx, dedupe, graph, ingest, rules, search, signals, status, tokens]
 SLOW = {"conversation_threads", "mention_components", "mention_kcore", "mention_communities", "mention_pagerank", "order_statuses", "order_users"}
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import fields
-from tidepool.operators import geojson, graph, ingest, profile, query_match, rules, search, status, tokens
+from tidepool.operators import geojson, graph, ingest, profile, query_match, removal, rules, search, status, tokens
 from tidepool.sources.sinks import write_gexf, write_lines, write_table
 
 log = logging.getLogger(__name__)
@@ -101,6 +101,18 @@ def select_ids_job(lines: DataFrame, ids: DataFrame, out: str) -> int:
     return _reported(observation)
 
 
+def purge_archive_job(lines: DataFrame, ids: DataFrame, out: str) -> None:
+    """Write the activities that neither are nor hold a post with an id in ``ids``.
+
+    The table ``<out>-removed`` tells how many lines each of these ids removed.
+    """
+    write_table(removal.withdrawn_lines(lines, ids), f"{out}-found")
+    found = lines.sparkSession.read.parquet(f"{out}-found")
+    write_table(removal.removal_counts(found, ids), f"{out}-removed")
+    log.warning("lines removed: %d, counted by id in %s-removed", found.select("line_id").distinct().count(), out)
+    write_selection(removal.remaining_lines(lines, found), out)
+
+
 def extract_geo_job(lines: DataFrame, out: str) -> None:
     """Write the geotagged activities."""
     write_selection(rules.select_geo(ingest.parse_activities(lines)), out)

@@ -51,6 +51,13 @@ def select_ids(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{out}-rows")
 
 
+def purge_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the archive without withdrawn posts and their shares; reports what each withdrawn id removed."""
+    out = new_output(spark, "purged-archive")
+    jobs.purge_archive_job(archive_lines(spark, tables), id_keys(spark, tables), out)
+    return spark.read.parquet(f"{out}-rows")
+
+
 def extract_geo(spark: SparkSession, tables: str) -> DataFrame:
     """Write the lines of geotagged activities."""
     out = new_output(spark, "extract-geo")
