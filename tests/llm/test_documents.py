@@ -162,6 +162,34 @@ def test_benchmark_passages(spark):
     assert [r.doc_id for r in decontamination.find_passages(documents(spark, [(4, near)]), items).collect()] == [4]
 
 
+def most_similar_window(words, item, size=5):
+    """The greatest weighted similarity of ``item`` to any window of ``words`` of its length."""
+    shingles = lambda own: collections.Counter(tuple(own[i : i + size]) for i in range(len(own) - size + 1))
+    wanted, best = shingles(item), 0
+    for start in range(max(1, len(words) - size + 1)):
+        own = shingles(words[start : start + len(item)])
+        best = max(best, (own & wanted).total() / (own | wanted).total())
+    return best
+
+
+def test_benchmark_passages_equal_brute_force(spark):
+    rng = random.Random(11)
+    # Made-up items; the first three begin alike, so that documents share shingles with several.
+    items = [(i, " ".join([made_up(20, 12 * (i < 3)), made_up(30 + i, 60 + i)]).strip()) for i in range(6)]
+    rows = []
+    for i in range(90):
+        words = items[i % 6][1].split()
+        for _ in range(i // 18):  # from no edit to four
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = ["edited"] * rng.randint(0, 1)
+        rows.append((i, " ".join([made_up(100 + i, rng.randint(0, 30)), *words, made_up(300 + i, rng.randint(0, 30))])))
+    best = {(i, n): most_similar_window(text.split(), item.split()) for i, text in rows for n, item in items}
+    expected = {pair: pytest.approx(score) for pair, score in best.items() if score >= 0.8}
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_passages(documents(spark, rows), table).collect()
+    assert 40 < len(expected) < 90 and {(r.doc_id, r.item_id): r.similarity for r in found} == expected
+
+
 def test_packing_places_every_piece_once(spark):
     rows = ODD + [(i, made_up(i, random.Random(i).randint(1, 900))) for i in range(40)]
     pieces = keep(tokens.token_pieces(documents(spark, rows), TOKENIZER, most=256), "pieces")
@@ -225,7 +253,11 @@ def test_members_of_a_package_with_wide_sizes(tmp_path):
         assert {n: archives.read_at(file, *place) for n, place in found.items()} == {"one": b"first", "two": b"second"}
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("per_key, block_rows", [(similar_vectors.VECTORS_PER_KEY, similar_vectors.BLOCK_ROWS), (40, 30)])
+def test_vector_links_equal_brute_force(spark, monkeypatch, per_key, block_rows):
+    # The second case needs several keys, and several blocks for most of their values.
+    monkeypatch.setattr(similar_vectors, "VECTORS_PER_KEY", per_key)
+    monkeypatch.setattr(similar_vectors, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((10, 16))
     vectors = [(centres[i % 10] + 0.35 * rng.standard_normal(16)).astype(np.float32).tolist() for i in range(300)]

@@ -4,6 +4,8 @@ A vector's code is the signs of its coordinates after a random rotation, and its
 factor tells how well the code matches the vector.  Together they give an
 unbiased estimate of the inner product with any other vector and a bound on
 its error; only pairs whose bound reaches the threshold are computed exactly.
+The estimate needs the other vector to four bits a coordinate only, so whole
+vectors travel just to where such a pair was found.
 
 Vectors are compared where some short key of further signs agrees.  There are as
 many keys as it takes to bring together all but one in a thousand pairs at the
@@ -31,6 +33,8 @@ BLOCK_ROWS = 1_000
 # Standard errors that the estimate may be off before a similar pair is overlooked.
 CONFIDENCE = 4.5
 PAIRS_AT_ONCE = 50_000
+# Steps from a vector's least to its greatest coordinate in its coarse form, four bits each.
+STEPS = 15
 
 
 def rotation(size: int, seed: int) -> np.ndarray:
@@ -45,6 +49,11 @@ def plan_keys(vectors: int, cosine: float) -> tuple[int, int]:
     return signs, 1 if agree == 1 else math.ceil(math.log(MISSED_PAIRS) / math.log(1 - agree))
 
 
+def key_type(signs: int) -> np.dtype:
+    """The smallest integers that hold so many signs."""
+    return np.min_scalar_type((1 << signs) - 1)
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     rows = vectors.astype(np.float64)
     # Scaling first keeps the squares of very large or small numbers in range.
@@ -62,55 +71,80 @@ def key_signs(units: np.ndarray, signs: int, keys: int) -> np.ndarray:
     return bits @ (1 << np.arange(signs, dtype=np.int64))
 
 
+def coarse_rows(turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The coordinates in ``STEPS`` steps, two to a byte, and each row's greatest absolute one."""
+    scale = np.abs(turned).max(axis=1)
+    steps = np.rint((turned / scale[:, None] + 1) * (STEPS / 2)).astype(np.uint8)
+    steps = np.pad(steps, ((0, 0), (0, steps.shape[1] % 2)))
+    return steps[:, ::2] << 4 | steps[:, 1::2], scale
+
+
+def from_coarse(packed: np.ndarray, scale: np.ndarray, size: int) -> np.ndarray:
+    steps = np.stack([packed >> 4, packed & 15], axis=2).reshape(len(packed), -1)[:, :size]
+    return (steps.astype(np.float32) * np.float32(2 / STEPS) - 1) * scale[:, None].astype(np.float32)
+
+
 def encode(distinct: DataFrame, signs: int, keys: int) -> DataFrame:
-    """Add ``factor`` and ``keys`` to ``node, weight, size, vector``; codes follow from the vector's signs."""
+    """``node, weight, size, vector`` with the vector's code, its factor, its coarse form and its keys."""
+    schema = (
+        "node long, weight long, size int, vector binary, "
+        "code binary, factor double, coarse binary, scale double, keys binary"
+    )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            factors, found = np.zeros(batch.num_rows), [b""] * batch.num_rows
             sizes, raw = batch["size"].to_numpy(), batch["vector"].to_pylist()
-            codes = [b""] * batch.num_rows
+            factors, scales = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
+            codes, coarse, found = ([b""] * batch.num_rows for _ in range(3))
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
                 units = unit_rows(np.frombuffer(b"".join(raw[i] for i in at), np.float64).reshape(-1, size))
                 turned = units @ rotation(size, 0).T
                 factors[at] = np.abs(turned).sum(axis=1) / math.sqrt(size)
-                packed = np.packbits(turned > 0, axis=1)
-                for i, own, code in zip(at, key_signs(units, signs, keys), packed):
-                    found[i], codes[i] = own.tobytes(), code.tobytes()
-            columns = [*batch.columns, pa.array(codes), pa.array(factors), pa.array(found)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "code", "factor", "keys"])
+                packed, scales[at] = coarse_rows(turned)
+                signed = np.packbits(turned > 0, axis=1)
+                own = key_signs(units, signs, keys).astype(key_type(signs))
+                for row, i in enumerate(at):
+                    codes[i], coarse[i], found[i] = signed[row].tobytes(), packed[row].tobytes(), own[row].tobytes()
+            added = [pa.array(codes), pa.array(factors), pa.array(coarse), pa.array(scales), pa.array(found)]
+            names = [*batch.schema.names, "code", "factor", "coarse", "scale", "keys"]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=names)
 
-    schema = "node long, weight long, size int, vector binary, code binary, factor double, keys binary"
     return distinct.select("node", "weight", "size", "vector").mapInArrow(describe, schema)
 
 
-def similar_pairs(cell: pd.DataFrame, key: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the cell's similar pairs whose first common key is number ``key``."""
-    size = int(cell["size"].iloc[0])
-    units = unit_rows(np.frombuffer(b"".join(cell["vector"]), np.float64).reshape(-1, size))
-    keys = np.frombuffer(b"".join(cell["keys"]), np.int64).reshape(len(cell), -1)
-    packed = np.frombuffer(b"".join(cell["code"]), np.uint8).reshape(len(cell), -1)
-    codes = (np.unpackbits(packed, axis=1, count=size).astype(np.float32) * 2 - 1) / math.sqrt(size)
-    factor = cell["factor"].to_numpy()
-    blocks = cell["block"].to_numpy()
-    first = np.flatnonzero(blocks == blocks.min())
-    second = np.flatnonzero(blocks == blocks.max())
-    turned = (units[second] @ rotation(size, 0).T).astype(np.float32)
-    error = CONFIDENCE * np.sqrt(np.maximum(0, 1 - factor**2)) / factor / math.sqrt(max(1, size - 1))
-    estimate = codes[first] @ turned.T / factor[first, None]
-    a, b = np.nonzero(estimate + error[first, None] >= cosine - 1e-5)
+def possible_pairs(cell: pd.DataFrame, signs: int, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of pairs that may be similar and have no earlier key in common, some at a time."""
+    size, key = int(cell["size"].iloc[0]), int(cell["key"].iloc[0])
+    bytes_of = lambda name, kind: np.frombuffer(b"".join(cell[name]), kind).reshape(len(cell), -1)
+    keys = bytes_of("keys", key_type(signs))
+    codes = (np.unpackbits(bytes_of("code", np.uint8), axis=1, count=size).astype(np.float32) * 2 - 1) / math.sqrt(size)
+    factor, scale, blocks = (cell[name].to_numpy() for name in ("factor", "scale", "block"))
+    first = np.flatnonzero(blocks == cell["first"].iloc[0])
+    second = np.flatnonzero(blocks == cell["second"].iloc[0])
+    turned = from_coarse(bytes_of("coarse", np.uint8)[second], scale[second], size)
+    error = np.sqrt(np.maximum(0, 1 - factor**2) / max(1, size - 1))
+    # A coordinate is off by up to one part in STEPS of the scale, evenly spread.
+    rounding = scale[second] / STEPS / math.sqrt(3)
+    reach = codes[first] @ turned.T + CONFIDENCE * (error[first, None] + rounding)
+    a, b = np.nonzero(reach >= (cosine - 1e-5) * factor[first, None])
     a, b = first[a], second[b]
-    if blocks.min() == blocks.max():
+    if cell["first"].iloc[0] == cell["second"].iloc[0]:
         a, b = a[a < b], b[a < b]
-    found = []
     for start in range(0, len(a), PAIRS_AT_ONCE):
         one, other = a[start : start + PAIRS_AT_ONCE], b[start : start + PAIRS_AT_ONCE]
-        close = np.einsum("ij,ij->i", units[one], units[other]) >= cosine
-        one, other = one[close], other[close]
         new = ~(keys[one, :key] == keys[other, :key]).any(axis=1)
-        found.append((one[new], other[new]))
-    return tuple(np.concatenate(side) for side in zip(*found)) if found else (a[:0], b[:0])
+        yield one[new], other[new]
+
+
+def similar_pairs(cell: pd.DataFrame, signs: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the cell's similar pairs that have no earlier key in common."""
+    units = unit_rows(np.frombuffer(b"".join(cell["vector"]), np.float64).reshape(len(cell), -1))
+    found = [(np.zeros(0, np.int64),) * 2]
+    for one, other in possible_pairs(cell, signs, cosine):
+        close = np.einsum("ij,ij->i", units[one], units[other]) >= cosine
+        found.append((one[close], other[close]))
+    return tuple(np.concatenate(side) for side in zip(*found))
 
 
 def smallest_labels(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -159,21 +193,31 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def numbers_of(keys: pd.Series) -> pd.Series:
-        return keys.map(lambda k: np.frombuffer(k, np.int64))
+        return keys.map(lambda k: np.frombuffer(k, key_type(signs)).astype(np.int64))
+
+    codes = ["code", "factor", "coarse", "scale", "keys"]
+    members = encoded.select("node", "size", *codes, F.posexplode(numbers_of("keys")).alias("key", "value"))
+    cell_keys = ["size", "key", "value", "first", "second"]
 
-    members = encoded.select("*", F.posexplode(numbers_of("keys")).alias("key", "value"))
+    def undecided(cell: pd.DataFrame) -> pd.DataFrame:
+        in_pair = np.zeros(len(cell), dtype=bool)
+        for one, other in possible_pairs(cell, signs, cosine):
+            in_pair[one] = in_pair[other] = True
+        return cell.loc[in_pair, [*cell_keys, "block", "node"]]
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
-        a, b = similar_pairs(cell, int(cell["key"].iloc[0]), cosine)
+        a, b = similar_pairs(cell, signs, cosine)
         nodes, weights = cell["node"].to_numpy(), cell["weight"].to_numpy()
         counts = np.bincount(a, weights[b], len(cell)) + np.bincount(b, weights[a], len(cell))
         root = smallest_labels(len(cell), a, b)
         own = np.flatnonzero(counts)
         return pd.DataFrame({"a": nodes[own], "b": nodes[root[own]], "n": counts[own].astype(np.int64)})
 
+    cells = deal_cells(members, ["size", "key", "value"], "node", BLOCK_ROWS).groupBy(*cell_keys)
+    chosen = cells.applyInPandas(undecided, "size int, key int, value long, first int, second int, block int, node long")
+    whole = keep(chosen, "undecided-vectors").join(encoded.select("node", "weight", "vector", *codes), "node")
     # One row per vector and cell, however many pairs the cell links.
-    cells = deal_cells(members, ["size", "key", "value"], "node", BLOCK_ROWS)
-    found = keep(cells.groupBy("size", "key", "value", "first", "second").applyInPandas(link, "a long, b long, n long"), "vector-links")
+    found = keep(whole.groupBy(*cell_keys).applyInPandas(link, "a long, b long, n long"), "vector-links")
     ids = smallest_ids(distinct, found.where("a != b").select("a", "b").distinct(), "vec_id")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     of_nodes = distinct.select("node", "weight").join(ids, "node").join(counts, "node", "left").select(
