@@ -7,8 +7,9 @@ such fingerprints agree in at least one block.  The weighted similarity of
 the word shingles then decides.
 
 Similar texts share shingles, so windows are placed only where a shingle of the
-document also occurs in an item, aligned to its position there.  That loses no
-window that could pass, and spares fingerprints of all others.
+document also occurs in an item, aligned to its position there, and compared
+with the items that have it.  That loses no window that could pass, and spares
+fingerprints and comparisons of all others.
 """
 
 from __future__ import annotations
@@ -40,8 +41,14 @@ def shingle_hashes(words: str, size: int) -> Column:
 def fingerprint(words: str) -> Column:
     """The SimHash of the words: each bit is what most of their hashes have there, as 0 or 1."""
     hashes = F.transform(words, lambda word: F.xxhash64(word))
-    ones = lambda bit: F.aggregate(hashes, F.lit(0), lambda sum_, h: sum_ + F.getbit(h, bit).cast("int"))
-    return F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda bit: (2 * ones(bit) > F.size(words)).cast("int"))
+    bits = F.sequence(F.lit(0), F.lit(BITS - 1))
+
+    def majority(hashes: Column) -> Column:
+        ones = lambda bit: F.aggregate(hashes, F.lit(0), lambda sum_, h: sum_ + F.getbit(h, bit).cast("int"))
+        return F.transform(bits, lambda bit: (2 * ones(bit) > F.size(hashes)).cast("int"))
+
+    # As the item of a list, the hashes are computed once and not for every bit.
+    return F.get(F.transform(F.array(hashes), majority), 0)
 
 
 def blocks(bits: str) -> Column:
@@ -71,32 +78,39 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, words: int = 5, si
         benchmark.select("item_id", split_words("text").alias("item_words"))
         .where(F.col("item_id").isNotNull() & (F.size("item_words") >= words))
         .distinct()
-        .withColumn("length", F.size("item_words"))
+        .withColumns({"length": F.size("item_words"), "item": F.xxhash64("item_words")})
         .withColumn("item_hashes", shingle_hashes("item_words", words))
     )
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
 
     # Where a shingle of an item stands in a document, and so where the item would begin.
-    of_items = items.select("length", F.posexplode("item_hashes").alias("at", "shingle")).distinct()
+    of_items = items.select("item", "length", F.posexplode("item_hashes").alias("at", "shingle")).distinct()
     if of_items.count() <= MOST_BROADCAST:
         of_items = F.broadcast(of_items)
     split = texts.select("doc_id", split_words("text").alias("words"))
     of_texts = split.select("doc_id", F.posexplode(shingle_hashes("words", words)).alias("found", "shingle"))
     starts = (
         of_texts.join(of_items, "shingle")
-        .select("doc_id", "length", F.greatest(F.col("found") - F.col("at"), F.lit(0)).alias("start"))
+        .groupBy("doc_id", "length", F.greatest(F.col("found") - F.col("at"), F.lit(0)).alias("start"))
+        .agg(F.collect_set("item").alias("items"))
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("length", "start")).alias("places"))
+        .agg(F.collect_list(F.struct("length", "start", "items")).alias("places"))
     )
     windows = (
         texts.join(starts, "doc_id")
         .select("doc_id", split_words("text").alias("words"), F.explode("places").alias("place"))
-        .select("place.length", "doc_id", F.slice("words", F.col("place.start") + 1, F.col("place.length")).alias("window"))
-        .distinct()
+        .select("doc_id", F.slice("words", F.col("place.start") + 1, F.col("place.length")).alias("window"), "place.items")
         .withColumn("bits", fingerprint("window"))
+        .select("doc_id", "window", "bits", F.explode("items").alias("item"))
+        .withColumn("blocks", blocks("bits"))
+    )
+    keyed_items = items.withColumn("item_bits", fingerprint("item_words")).withColumn("item_blocks", blocks("item_bits"))
+    near = (
+        windows.withColumn("block", F.explode("blocks"))
+        .join(keyed_items.withColumn("block", F.explode("item_blocks")), ["item", "block"])
+        # Of the blocks in which two fingerprints agree, the first one stands for the pair.
+        .where(F.col("block") == F.get(F.array_intersect("blocks", "item_blocks"), 0))
     )
-    keyed_items = items.withColumn("item_bits", fingerprint("item_words")).withColumn("block", F.explode(blocks("item_bits")))
-    near = windows.withColumn("block", F.explode(blocks("bits"))).join(keyed_items, ["length", "block"])
     turned = F.aggregate(F.zip_with("bits", "item_bits", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, x: s + x)
     candidates = (
         near.where(turned <= RADIUS)
