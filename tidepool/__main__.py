@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> None:
         "job",
         choices=[
             "ingest", "count-rules", "select-rules", "select-ids", "extract-geo", "search",
-            "mention-graph", "normalize", "tokens", "rebuild", "geojson", "purge",
+            "mention-graph", "normalize", "tokens", "rebuild", "geojson", "purge", "catalog",
         ],
     )
     parser.add_argument("--archive", required=True)
@@ -67,6 +67,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.rebuild_archive_job(lines, args.out)
     elif args.job == "purge":
         jobs.purge_archive_job(lines, read_keys(spark, args.keys), args.out)
+    elif args.job == "catalog":
+        jobs.post_catalog_job(lines, args.out)
     elif args.job == "geojson":
         jobs.geojson_job(lines, args.out, args.axis_order)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import fields
-from tidepool.operators import geojson, graph, ingest, profile, query_match, removal, rules, search, status, tokens
+from tidepool.operators import catalog, geojson, graph, ingest, profile, query_match, removal, rules, search, status, tokens
 from tidepool.sources.sinks import write_gexf, write_lines, write_table
 
 log = logging.getLogger(__name__)
@@ -113,6 +113,11 @@ def purge_archive_job(lines: DataFrame, ids: DataFrame, out: str) -> None:
     write_selection(removal.remaining_lines(lines, found), out)
 
 
+def post_catalog_job(lines: DataFrame, out: str) -> None:
+    """Write one up-to-date record of every post that the archive delivers or shares."""
+    write_table(catalog.post_catalog(ingest.parse_activities(lines)), out)
+
+
 def extract_geo_job(lines: DataFrame, out: str) -> None:
     """Write the geotagged activities."""
     write_selection(rules.select_geo(ingest.parse_activities(lines)), out)

@@ -101,6 +101,13 @@ def select_period(
     return spark.read.parquet(f"{out}-rows")
 
 
+def catalog_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Write one record per known post, also of originals that only shares hold."""
+    out = new_output(spark, "post-catalog")
+    jobs.post_catalog_job(archive_lines(spark, tables), out)
+    return spark.read.parquet(out)
+
+
 def profile_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Which fields the archive's JSON holds and with which types; reports where the schema expects others."""
     out = new_output(spark, "field-profile")
