@@ -6,7 +6,8 @@ mentioned account moves one row per task, not one per mention.  Iterative
 algorithms (components, k-core, label propagation) run as repeated joins and
 aggregations; each round's result is checkpointed to the session's shared
 checkpoint folder, which keeps plans short and lets a lost executor recompute
-only the current round.
+only the current round.  Components sort and merge in every round:
+a broadcast would send all vertices through the driver each time.
 """
 
 from __future__ import annotations
@@ -131,7 +132,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     while changed:
         # Each vertex's previous label rides along as ``old``, so the
         # convergence test reads the checkpointed round without another join.
-        from_neighbours = links.join(labels.withColumnRenamed("id", "other"), "other").select(
+        from_neighbours = links.join(labels.withColumnRenamed("id", "other").hint("merge"), "other").select(
             "id", "component", F.lit(None).cast("bigint").alias("old")
         )
         own = labels.select("id", "component", F.col("component").alias("old"))
@@ -143,7 +144,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             F.col("id").alias("component"), F.col("component").alias("jump")
         )
         new = (
-            best.join(hop, "component", "left")
+            best.join(hop.hint("merge"), "component", "left")
             .select("id", F.least("component", F.coalesce("jump", "component")).alias("component"), "old")
             .checkpoint(eager=True)
         )
