@@ -28,6 +28,11 @@ def chain(spark):
     return spark.range(1, 10), edges
 
 
+def test_page_rank_joins_without_broadcasts(chain, joins):
+    assert graph.page_rank(*chain).count() == 9
+    assert len(joins) > 2 and not [plan for plan in joins if "Broadcast" in plan]
+
+
 def test_components_join_without_broadcasts(chain, joins):
     assert {row.component for row in graph.connected_components(*chain).collect()} == {1}
     assert len(joins) > 1 and not [plan for plan in joins if "Broadcast" in plan]

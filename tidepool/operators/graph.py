@@ -6,7 +6,7 @@ mentioned account moves one row per task, not one per mention.  Iterative
 algorithms (components, k-core, label propagation) run as repeated joins and
 aggregations; each round's result is checkpointed to the session's shared
 checkpoint folder, which keeps plans short and lets a lost executor recompute
-only the current round.  Components sort and merge in every round:
+only the current round.  Components and ranks sort and merge in every round:
 a broadcast would send all vertices through the driver each time.
 """
 
@@ -212,14 +212,14 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, prec
     scales the scores.  So the rounds leave it out and the end divides by the sum.
     """
     totals = edges.groupBy("src").agg(F.sum("weight").alias("_total"))
-    shares = edges.join(totals, "src").select("src", "dst", (damping * F.col("weight") / F.col("_total")).alias("share"))
+    shares = edges.join(totals.hint("merge"), "src").select("src", "dst", (damping * F.col("weight") / F.col("_total")).alias("share"))
     shares = shares.checkpoint(eager=True)
     scores = vertices.select("id", F.lit(1 / (1 - damping)).alias("score")).checkpoint(eager=True)
     change = 1.0
     # Every vertex receives 1 besides its shares.  A change of at most e times
     # that bounds the relative error of every score by e; the sum errs as much again.
     while change > precision / 2:
-        received = shares.join(scores.withColumnRenamed("id", "src"), "src").select(
+        received = shares.join(scores.withColumnRenamed("id", "src").hint("merge"), "src").select(
             F.col("dst").alias("id"), (F.col("share") * F.col("score")).alias("part"), F.lit(None).cast("double").alias("old")
         )
         own = scores.select("id", F.lit(1.0).alias("part"), F.col("score").alias("old"))
