@@ -1,5 +1,7 @@
 """Streaming jobs resume from their checkpoints without losing or repeating lines."""
 
+import contextlib
+import io
 import os
 
 import pyarrow as pa
@@ -26,6 +28,14 @@ def _land(folder, name, rows, stamp):
 def _run(spark, start, root):
     query = start(jobs.archive_stream(spark, f"{root}/landing", 1), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
+    return query
+
+
+def _plan(query):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query.explain()
+    return out.getvalue()
 
 
 def test_ingest_and_dedupe_across_restarts(spark, tmp_path):
@@ -52,6 +62,22 @@ def test_ingest_and_dedupe_across_restarts(spark, tmp_path):
     ]
 
 
+def test_ingest_checks_each_line_once(spark, tmp_path):
+    root = str(tmp_path)
+    # Made-up deliveries: empty and missing text, and a post that comes twice.
+    rows = [(1, NINE_LINES[0]), (1, NINE_LINES[0]), (2, ""), (3, None), (4, " "), (None, NINE_LINES[1]), (5, NINE_LINES[5])]
+    _land(f"{root}/landing", "a.parquet", rows, 1_600_000_000)
+    plan = _plan(_run(spark, jobs.start_ingest, root))
+    assert plan.count("regexp_extract_all(raw") == 1
+
+    ingested = jobs.read_ingested(spark, f"{root}/out").collect()
+    assert sorted((r.id[-3:], r.line_id) for r in ingested) == [("101", 1), ("101", 1), ("102", None)]
+    rejected = jobs.read_quarantine(spark, f"{root}/out").collect()
+    assert sorted((r.line_id, r.raw, r.reason) for r in rejected) == [
+        (3, None, "malformed"), (4, " ", "malformed"), (5, NINE_LINES[5], "not_activity"),
+    ]
+
+
 def test_running_counts_keep_latest_value(spark, tmp_path):
     rows = list(enumerate(NINE_LINES, start=1))
     root = str(tmp_path / "counts")

Stream ingest: check each arriving line once

Symptom: stream_ingest_archive spent clearly more CPU on each arriving line than the other streams.
Evidence: the filter on line_kind stood above the parse, so the plan of every batch held the line checks (regular expressions over the text, and a closer look at doubtful lines) twice, in the filter and in the projection.
Fix: drop empty lines by their length before the parse, so that only the projection checks a line; rows, kinds and reasons stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 743 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.39 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 440 -> 440 MB; at 6 GB of input CPU 4961 -> 3616 s, shuffle 0.00 -> 0.00 GB, spill 4.16 -> 4.99 GB, read 26.34 -> 26.35 GB, longest task 91 -> 61 s, peak JVM execution memory of a task 1049 -> 948 MB; with hot keys, at 1 GB of input CPU 1034 -> 808 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.40 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -54,7 +54,8 @@ def _batch_writer(out: str, partition_by: list[str] | None = None):
 
 def start_ingest(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Parse arriving lines once; activities and rejected lines go to one table by ``line_kind``."""
-    classified = ingest.classify_lines(lines).where(F.col("line_kind") != ingest.EMPTY)
+    # Empty lines go before the parse; a filter on ``line_kind`` would check every line twice.
+    classified = ingest.classify_lines(lines.where(F.col("raw").isNull() | (F.length("raw") > 0)))
     records = classified.select(
         "line_id",
         "file_name",
