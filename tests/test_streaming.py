@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from fixture_archive import NINE_LINES
 
+from tidepool.operators import graph, ingest
 from tidepool.streaming import jobs
 
 
@@ -87,3 +88,23 @@ def test_running_counts_keep_latest_value(spark, tmp_path):
     _run(spark, jobs.start_hourly_rule_counts, root)
     counts = {(r.tag, r.hour.hour): r.n for r in jobs.read_changelog(spark, f"{root}/out", ["tag", "hour"]).collect()}
     assert counts == {("weather", 12): 3, ("dc", 12): 2, (None, 12): 1}
+
+
+def test_mention_edges_parse_only_lines_that_may_mention(spark, tmp_path):
+    root = str(tmp_path)
+    # Made-up deliveries: an escaped field name, a mention in a rejected line, missing and empty text, and a repeat.
+    escaped = NINE_LINES[0].replace('"id_str"', '"id\\u005Fstr"')
+    assert escaped != NINE_LINES[0]
+    lines = [*NINE_LINES, escaped, NINE_LINES[2], NINE_LINES[2][:-1], None]
+    rows = list(enumerate(lines, start=1))
+    _land(f"{root}/landing", "a.parquet", rows[:4], 1_600_000_000)
+    _run(spark, jobs.start_mention_edges, root)
+    _land(f"{root}/landing", "b.parquet", rows[4:], 1_600_000_100)
+    plan = _plan(_run(spark, jobs.start_mention_edges, root))
+    # The plan lists the last step first.
+    assert "Contains(raw" in plan[plan.index("from_json"):]
+
+    edges = jobs.read_changelog(spark, f"{root}/out", ["src", "dst"]).collect()
+    archive = spark.createDataFrame([(i, "", raw) for i, raw in rows], jobs.LINE_SCHEMA)
+    expected = graph.edges_from_pairs(graph.mention_pairs(ingest.parse_activities(archive))).collect()
+    assert expected and sorted(map(tuple, edges)) == sorted(map(tuple, expected))

@@ -135,7 +135,9 @@ def start_hourly_rule_counts(
 
 def start_mention_edges(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Weighted mention edges as a running count per ordered pair."""
-    pairs = graph.mention_pairs(ingest.parse_activities(lines))
+    # A pair needs the ``id_str`` of a mentioned user, so lines without that name are not parsed.
+    mentioning = lines.where(ingest.may_name(F.col("raw"), "id_str"))
+    pairs = graph.mention_pairs(ingest.parse_activities(mentioning))
     counts = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
     return _start(writer, checkpoint, available_now)
